@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattwise.feeds import ENERGY, TARIFF
-from wattwise.operators import reports
-from wattwise.plans.common import cleaned, landed, materialize, start, workspace
+from wattwise.feeds import DEVICE, ENERGY, GRID, TARIFF, WEATHER
+from wattwise.operators import reports, star
+from wattwise.plans.common import cleaned, landed, materialize, silver_rows, start, workspace
 
 
 def _gold(spark: SparkSession, name: str, df: DataFrame, work_dir: str | None, order_by=None) -> DataFrame:
@@ -107,3 +107,84 @@ def household_monthly_cost(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Each household's monthly usage priced at its mean unit rate."""
     start(spark)
     return reports.household_monthly_cost(cleaned(spark, feed_dir, ENERGY), cleaned(spark, feed_dir, TARIFF))
+
+
+# ---------------------------------------------------------------- dimensions and fact
+
+def dim_household(spark: SparkSession, feed_dir: str, work_dir: str | None = None) -> DataFrame:
+    """One row per household with the greatest value of each meter attribute."""
+    start(spark)
+    return _gold(spark, "dim_household", star.dim_household(silver_rows(spark, feed_dir, ENERGY)), work_dir)
+
+
+def dim_weather(spark: SparkSession, feed_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Distinct household and weather attribute combinations."""
+    start(spark)
+    return _gold(spark, "dim_weather", star.dim_weather(silver_rows(spark, feed_dir, WEATHER)), work_dir)
+
+
+def dim_device(spark: SparkSession, feed_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Distinct device attribute combinations of current rows."""
+    start(spark)
+    return _gold(spark, "dim_device", star.dim_device(silver_rows(spark, feed_dir, DEVICE)), work_dir)
+
+
+def dim_grid(spark: SparkSession, feed_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Distinct grid attribute combinations of current rows."""
+    start(spark)
+    return _gold(spark, "dim_grid", star.dim_grid(silver_rows(spark, feed_dir, GRID)), work_dir)
+
+
+def dim_tariff(spark: SparkSession, feed_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Distinct tariff attribute combinations of current rows."""
+    start(spark)
+    return _gold(spark, "dim_tariff", star.dim_tariff(silver_rows(spark, feed_dir, TARIFF)), work_dir)
+
+
+def _sides(spark: SparkSession, feed_dir: str):
+    return (cleaned(spark, feed_dir, WEATHER), cleaned(spark, feed_dir, GRID),
+            cleaned(spark, feed_dir, TARIFF), cleaned(spark, feed_dir, DEVICE))
+
+
+def fact_energy_usage(spark: SparkSession, feed_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Every cleaned reading beside the weather, grid, tariff and device rows of its household."""
+    start(spark)
+    df = star.fact_energy_usage(cleaned(spark, feed_dir, ENERGY), *_sides(spark, feed_dir))
+    return _gold(spark, "fact_energy_usage", df, work_dir)
+
+
+def fact_key_duplicates(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """(household_id, timestamp) pairs carried by more than one fact row."""
+    start(spark)
+    return star.fact_key_duplicates(cleaned(spark, feed_dir, ENERGY), *_sides(spark, feed_dir))
+
+
+def billing_analytics(spark: SparkSession, feed_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Billing dashboard over tariff rows joined with readings of the same household."""
+    start(spark)
+    df = star.billing_analytics(cleaned(spark, feed_dir, TARIFF), cleaned(spark, feed_dir, ENERGY))
+    return _gold(spark, "billing_analytics", df, work_dir)
+
+
+def device_monitoring(spark: SparkSession, feed_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Device dashboard over device rows joined with readings of the same household."""
+    start(spark)
+    df = star.device_monitoring(cleaned(spark, feed_dir, DEVICE), cleaned(spark, feed_dir, ENERGY))
+    return _gold(spark, "device_monitoring", df, work_dir)
+
+
+def weather_impact(spark: SparkSession, feed_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Weather dashboard over weather rows joined with readings of the same household."""
+    start(spark)
+    df = star.weather_impact(cleaned(spark, feed_dir, WEATHER), cleaned(spark, feed_dir, ENERGY))
+    return _gold(spark, "weather_impact", df, work_dir)
+
+
+def executive_dashboard(spark: SparkSession, feed_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Twelve executive KPIs over readings left-joined with weather, device and tariff rows."""
+    start(spark)
+    df = star.executive_dashboard(
+        cleaned(spark, feed_dir, ENERGY), cleaned(spark, feed_dir, WEATHER),
+        cleaned(spark, feed_dir, DEVICE), cleaned(spark, feed_dir, TARIFF),
+    )
+    return _gold(spark, "executive_dashboard", df, work_dir)

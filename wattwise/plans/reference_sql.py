@@ -185,3 +185,120 @@ r AS (SELECT household_id, avg(unit_rate) AS avg_unit_rate FROM silver_tariff GR
 SELECT u.household_id, year, month, usage_kwh, avg_unit_rate, usage_kwh * avg_unit_rate AS energy_cost
 FROM u JOIN r ON u.household_id = r.household_id
 """
+
+_ALL_SILVER = ",\n".join([SILVER_ENERGY_CTE, SILVER_WEATHER_CTE, SILVER_DEVICE_CTE, SILVER_GRID_CTE, SILVER_TARIFF_CTE])
+
+DIM_HOUSEHOLD_SQL = f"""
+WITH {SILVER_ENERGY_CTE}
+SELECT household_id, max(region_name) AS region_name, max(city_name) AS city_name, max(meter_type) AS meter_type,
+       max(customer_category) AS customer_category, max(grid_zone) AS grid_zone
+FROM silver_energy GROUP BY 1
+"""
+
+DIM_WEATHER_SQL = f"""
+WITH {SILVER_WEATHER_CTE}
+SELECT DISTINCT household_id, weather_region, weather_city, weather_station, climate_zone, condition_type FROM silver_weather
+"""
+
+DIM_DEVICE_SQL = f"""
+WITH {SILVER_DEVICE_CTE}
+SELECT DISTINCT device_category, device_brand, device_model, maintenance_status, installation_region FROM silver_device
+"""
+
+DIM_GRID_SQL = f"""
+WITH {SILVER_GRID_CTE}
+SELECT DISTINCT grid_region, substation_name, feeder_line, distribution_zone, grid_operator FROM silver_grid
+"""
+
+DIM_TARIFF_SQL = f"""
+WITH {SILVER_TARIFF_CTE}
+SELECT DISTINCT tariff_region, tariff_city, tariff_plan_type, billing_cycle, utility_provider FROM silver_tariff
+"""
+
+# The wide fact table as four plain left joins of the readings on household_id.
+FACT_ENERGY_USAGE_SQL = f"""
+WITH {_ALL_SILVER}
+SELECT e.household_id, e.region_name, e.city_name, e.meter_type, e.customer_category, e.grid_zone,
+       e.voltage_reading, e.current_reading, e.active_power_kw, e.reactive_power_kvar, e.energy_usage_kwh,
+       e.frequency_hz, e.load_factor, e.peak_demand_kw, e.offpeak_demand_kw, e.daily_consumption_kwh, e."timestamp",
+       w.temperature_celsius, w.humidity_percent, w.wind_speed_kmh, w.rainfall_mm, w.pressure_hpa, w.solar_radiation,
+       g.grid_load_kw, g.transformer_load, g.line_loss_percent, g.demand_forecast_kw, g.reserve_margin,
+       t.unit_rate, t.peak_rate, t.offpeak_rate, t.monthly_bill,
+       d.device_power_kw, d.runtime_hours, d.energy_draw_kwh, d.efficiency_ratio
+FROM silver_energy e
+LEFT JOIN silver_weather w ON e.household_id = w.household_id
+LEFT JOIN silver_grid g ON e.household_id = g.household_id
+LEFT JOIN silver_tariff t ON e.household_id = t.household_id
+LEFT JOIN silver_device d ON e.household_id = d.household_id
+"""
+
+FACT_KEY_DUPLICATES_SQL = f"""
+WITH fact AS ({FACT_ENERGY_USAGE_SQL})
+SELECT household_id, "timestamp", count(*) AS copies FROM fact GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
+BILLING_ANALYTICS_SQL = f"""
+WITH {SILVER_ENERGY_CTE}, {SILVER_TARIFF_CTE}
+SELECT t.tariff_region, t.tariff_city, t.tariff_plan_type, t.utility_provider, e.customer_category,
+       count(DISTINCT t.household_id) AS total_households,
+       avg(t.unit_rate) AS avg_unit_rate, avg(t.peak_rate) AS avg_peak_rate, avg(t.offpeak_rate) AS avg_offpeak_rate,
+       avg(t.fixed_charge) AS avg_fixed_charge, avg(t.tax_amount) AS avg_tax, avg(t.subsidy_amount) AS avg_subsidy,
+       sum(t.monthly_bill) AS total_monthly_bill, sum(t.billing_units) AS total_billing_units,
+       sum(e.energy_usage_kwh) AS total_energy_usage
+FROM silver_tariff t JOIN silver_energy e ON t.household_id = e.household_id
+GROUP BY 1, 2, 3, 4, 5
+"""
+
+DEVICE_MONITORING_SQL = f"""
+WITH {SILVER_ENERGY_CTE}, {SILVER_DEVICE_CTE}
+SELECT d.device_category, d.device_brand, d.device_model, d.maintenance_status,
+       count(DISTINCT d.household_id) AS total_households,
+       avg(d.runtime_hours) AS avg_runtime_hours, avg(d.device_power_kw) AS avg_device_power,
+       avg(d.efficiency_ratio) AS avg_efficiency, sum(d.energy_draw_kwh) AS total_energy_draw,
+       sum(e.energy_usage_kwh) AS total_energy_usage, max(e.peak_demand_kw) AS highest_peak_demand
+FROM silver_device d JOIN silver_energy e ON d.household_id = e.household_id
+GROUP BY 1, 2, 3, 4
+"""
+
+WEATHER_IMPACT_SQL = f"""
+WITH {SILVER_ENERGY_CTE}, {SILVER_WEATHER_CTE}
+SELECT w.weather_region, w.weather_city, w.climate_zone,
+       avg(w.temperature_celsius) AS avg_temperature, avg(w.humidity_percent) AS avg_humidity,
+       avg(w.rainfall_mm) AS avg_rainfall, avg(w.wind_speed_kmh) AS avg_wind_speed,
+       avg(w.solar_radiation) AS avg_solar_radiation, sum(e.energy_usage_kwh) AS total_energy_usage,
+       avg(e.energy_usage_kwh) AS avg_energy_usage, max(e.peak_demand_kw) AS highest_peak_demand,
+       count(DISTINCT w.household_id) AS total_households
+FROM silver_weather w JOIN silver_energy e ON w.household_id = e.household_id
+GROUP BY 1, 2, 3
+"""
+
+EXECUTIVE_DASHBOARD_SQL = f"""
+WITH {SILVER_ENERGY_CTE}, {SILVER_WEATHER_CTE}, {SILVER_DEVICE_CTE}, {SILVER_TARIFF_CTE}
+SELECT count(DISTINCT e.household_id) AS total_households,
+       sum(e.energy_usage_kwh) AS total_energy_usage, avg(e.energy_usage_kwh) AS average_energy_usage,
+       sum(e.daily_consumption_kwh) AS total_consumption, max(e.peak_demand_kw) AS highest_peak_demand,
+       avg(w.temperature_celsius) AS average_temperature, avg(w.humidity_percent) AS average_humidity,
+       avg(w.rainfall_mm) AS average_rainfall, avg(d.efficiency_ratio) AS average_device_efficiency,
+       avg(d.runtime_hours) AS average_runtime, sum(t.monthly_bill) AS total_monthly_bill,
+       avg(t.unit_rate) AS average_unit_rate
+FROM silver_energy e
+LEFT JOIN silver_weather w ON e.household_id = w.household_id
+LEFT JOIN silver_device d ON e.household_id = d.household_id
+LEFT JOIN silver_tariff t ON e.household_id = t.household_id
+"""
+
+
+def _stage_counts(feed: Feed, columns: list[str]) -> str:
+    typed = f"SELECT\n    {_typed_select(feed, columns)}\n  FROM {feed.table}"
+    kept = "count(DISTINCT v)" if feed.dedup else "count(v)"
+    return (
+        f"SELECT '{feed.name}' AS feed, count(*) AS rows_read, count(v) AS rows_valid, {kept} AS rows_kept\n"
+        f"FROM (SELECT CASE WHEN {_rule(feed)} THEN t ELSE NULL END AS v FROM ({typed}) t)"
+    )
+
+
+SILVER_STAGE_COUNTS_SQL = "\nUNION ALL\n".join([
+    _stage_counts(ENERGY, ENERGY_COLUMNS), _stage_counts(WEATHER, WEATHER_COLUMNS),
+    _stage_counts(DEVICE, DEVICE_COLUMNS), _stage_counts(GRID, GRID_COLUMNS),
+    _stage_counts(TARIFF, TARIFF_COLUMNS),
+])
