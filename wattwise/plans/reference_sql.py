@@ -302,3 +302,89 @@ SILVER_STAGE_COUNTS_SQL = "\nUNION ALL\n".join([
     _stage_counts(DEVICE, DEVICE_COLUMNS), _stage_counts(GRID, GRID_COLUMNS),
     _stage_counts(TARIFF, TARIFF_COLUMNS),
 ])
+
+_RAW = [(ENERGY, ENERGY_COLUMNS), (WEATHER, WEATHER_COLUMNS), (DEVICE, DEVICE_COLUMNS), (GRID, GRID_COLUMNS), (TARIFF, TARIFF_COLUMNS)]
+
+TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{f.table}' AS table_name, count(*) AS total_records FROM {f.table}" for f, _ in _RAW
+)
+
+RAW_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{f.table}' AS table_name, '{c}' AS column_name, count(*) - count(\"{c}\") AS null_count, count(*) AS row_count FROM {f.table}"
+    for f, cols in _RAW for c in cols
+)
+
+RAW_DUPLICATE_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{f.table}' AS table_name, (SELECT count(*) FROM {f.table}) AS rows, "
+    f"(SELECT count(*) FROM {f.table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {f.table})) AS exact_surplus, "
+    f"(SELECT count(*) FROM {f.table}) - (SELECT count(*) FROM (SELECT DISTINCT {', '.join(chr(34) + c + chr(34) for c in cols if c not in ('source_file', 'landed_at'))} FROM {f.table})) AS resent_surplus"
+    for f, cols in _RAW
+)
+
+
+def _schema_rows(feed: Feed, columns: list[str]) -> str:
+    expected = ["household_id", *feed.attributes, *feed.measures] + (["timestamp"] if feed.time_pattern else [])
+    rows = []
+    for c in expected + [c for c in columns if c not in expected]:
+        kind = "string" if c in feed.text_columns else "double" if c in feed.measures else "timestamp" if c == "timestamp" and feed.time_pattern else None
+        status = "unexpected" if kind is None else "ok"
+        if kind == "double":
+            failed = f"count(*) FILTER (WHERE \"{c}\" IS NOT NULL AND ({_decimal(chr(34) + c + chr(34))}) IS NULL)"
+        elif kind == "timestamp":
+            failed = f"count(*) FILTER (WHERE \"{c}\" IS NOT NULL AND try_strptime(\"{c}\", '{_DUCK_PATTERNS[feed.time_pattern]}') IS NULL)"
+        else:
+            failed = "0"
+        exp = f"'{kind}'" if kind else "CAST(NULL AS VARCHAR)"
+        rows.append(
+            f"SELECT '{feed.name}' AS feed, '{c}' AS column_name, {exp} AS expected_type, '{status}' AS status, "
+            f"CAST({failed} AS BIGINT) AS failed_values, count(*) - count(\"{c}\") AS null_values FROM {feed.table}"
+        )
+    return "\nUNION ALL\n".join(rows)
+
+
+SCHEMA_CHECK_SQL = "\nUNION ALL\n".join(_schema_rows(f, cols) for f, cols in _RAW)
+
+ENERGY_RULE_VIOLATIONS_SQL = f"""
+WITH t AS (SELECT {_typed_select(ENERGY, ENERGY_COLUMNS)} FROM meter_readings),
+r AS (SELECT household_id IS NULL AS a, "timestamp" IS NULL AS b, energy_usage_kwh IS NULL AS c,
+             coalesce(energy_usage_kwh < 0, false) AS d FROM t)
+SELECT 'missing_household_id' AS rule, count(*) FILTER (WHERE a) AS violations FROM r
+UNION ALL SELECT 'missing_timestamp', count(*) FILTER (WHERE b) FROM r
+UNION ALL SELECT 'missing_usage', count(*) FILTER (WHERE c) FROM r
+UNION ALL SELECT 'negative_usage', count(*) FILTER (WHERE d) FROM r
+UNION ALL SELECT 'any_rule', count(*) FILTER (WHERE a OR b OR c OR d) FROM r
+"""
+
+STANDARDIZE_TEXT_SQL = "SELECT " + ", ".join(
+    f"nullif(upper(trim(regexp_replace(\"{c}\", '\\s+', ' ', 'g'))), '') AS \"{c}\"" if c in ENERGY.text_columns else f'"{c}"'
+    for c in ENERGY_COLUMNS
+) + " FROM meter_readings"
+
+
+def _not_null_tests(table: str, cols: list[str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{table}' AS test_table, '{c}' AS test_column, 'not_null' AS test_name, count(*) - count(\"{c}\") AS failing_rows FROM {table}"
+        for c in cols
+    )
+
+
+GOLD_DATA_TESTS_SQL = f"""
+WITH dim_household AS ({DIM_HOUSEHOLD_SQL}), dim_weather AS ({DIM_WEATHER_SQL}), dim_device AS ({DIM_DEVICE_SQL}),
+dim_grid AS ({DIM_GRID_SQL}), dim_tariff AS ({DIM_TARIFF_SQL}), fact_energy_usage AS ({FACT_ENERGY_USAGE_SQL}),
+tests AS (
+{_not_null_tests("dim_household", ["household_id", *ENERGY.attributes])}
+UNION ALL
+{_not_null_tests("dim_weather", ["weather_region", "weather_city", "weather_station", "climate_zone"])}
+UNION ALL
+{_not_null_tests("dim_device", list(DEVICE.attributes))}
+UNION ALL
+{_not_null_tests("dim_grid", list(GRID.attributes))}
+UNION ALL
+{_not_null_tests("dim_tariff", list(TARIFF.attributes))}
+UNION ALL
+{_not_null_tests("fact_energy_usage", ["household_id", "timestamp"])}
+UNION ALL
+SELECT 'dim_household', 'household_id', 'unique', coalesce(sum(n), 0) FROM
+  (SELECT household_id, count(*) AS n FROM dim_household WHERE household_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+SELECT test_table, test_column, test_name, CAST(failing_rows AS BIGINT) AS failing_rows, failing_rows = 0 AS passed FROM tests
+"""
