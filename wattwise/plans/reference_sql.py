@@ -388,3 +388,56 @@ SELECT 'dim_household', 'household_id', 'unique', coalesce(sum(n), 0) FROM
   (SELECT household_id, count(*) AS n FROM dim_household WHERE household_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
 SELECT test_table, test_column, test_name, CAST(failing_rows AS BIGINT) AS failing_rows, failing_rows = 0 AS passed FROM tests
 """
+
+# Monthly stand-in snapshots of the tariff table: snapshot i at 2024-02-01 plus i months.
+_SNAPSHOT_CALENDAR = (
+    "SELECT CAST(i AS BIGINT) AS snapshot_id, CAST(TIMESTAMP '2024-02-01 00:00:00' + to_months(CAST(i AS INTEGER)) AS TIMESTAMP) AS snapshot_ts "
+    "FROM range(25) t(i)"
+)
+
+SNAPSHOT_HISTORY_SQL = f"""
+WITH cal AS ({_SNAPSHOT_CALENDAR})
+SELECT snapshot_id, snapshot_ts,
+       (SELECT count(*) FROM tariff_records WHERE CAST(landed_at AS TIMESTAMP) < snapshot_ts) AS row_count
+FROM cal ORDER BY snapshot_id
+"""
+
+SNAPSHOT_AT_VERSION_SQL = """
+SELECT *, CAST(12 AS BIGINT) AS snapshot_id FROM tariff_records
+WHERE CAST(landed_at AS TIMESTAMP) < TIMESTAMP '2025-02-01 00:00:00'
+"""
+
+SNAPSHOT_AT_TIME_SQL = """
+SELECT *, CAST(16 AS BIGINT) AS snapshot_id FROM tariff_records
+WHERE CAST(landed_at AS TIMESTAMP) < TIMESTAMP '2025-06-01 00:00:00'
+"""
+
+SNAPSHOT_RETENTION_SQL = f"""
+WITH h AS ({SNAPSHOT_HISTORY_SQL}),
+w AS (SELECT TIMESTAMP '2026-02-01 00:00:00' AS now, TIMESTAMP '2026-02-01 00:00:00' - INTERVAL 168 HOUR AS start)
+SELECT snapshot_id, snapshot_ts, row_count FROM h, w
+WHERE snapshot_ts BETWEEN w.start AND w.now
+   OR snapshot_id = (SELECT max(snapshot_id) FROM h, w WHERE snapshot_ts <= w.start)
+   OR snapshot_id = (SELECT max(snapshot_id) FROM h)
+ORDER BY snapshot_id
+"""
+
+TARIFF_MERGE_UPSERT_SQL = f"""
+WITH {SILVER_TARIFF_CTE}
+SELECT * EXCLUDE (rk) FROM (
+  SELECT *, dense_rank() OVER (PARTITION BY household_id ORDER BY landed_at DESC, source_file DESC) AS rk
+  FROM silver_tariff)
+WHERE rk = 1
+"""
+
+USAGE_PRICED_AS_OF_SQL = f"""
+WITH {SILVER_ENERGY_CTE}, {SILVER_TARIFF_CTE},
+r AS (SELECT household_id, CAST(landed_at AS TIMESTAMP) AS in_force_from, avg(unit_rate) AS unit_rate
+      FROM silver_tariff GROUP BY 1, 2)
+SELECT e.household_id, e."timestamp", e.energy_usage_kwh, r.unit_rate, e.energy_usage_kwh * r.unit_rate AS cost
+FROM silver_energy e ASOF LEFT JOIN r ON e.household_id = r.household_id AND e."timestamp" >= r.in_force_from
+"""
+
+# Rewriting a table keeps its rows: compaction and clustering return the meter feed as landed.
+COMPACT_FILES_SQL = "SELECT * FROM meter_readings"
+CLUSTER_BY_HOUSEHOLD_SQL = "SELECT * FROM meter_readings"
