@@ -441,3 +441,45 @@ FROM silver_energy e ASOF LEFT JOIN r ON e.household_id = r.household_id AND e."
 # Rewriting a table keeps its rows: compaction and clustering return the meter feed as landed.
 COMPACT_FILES_SQL = "SELECT * FROM meter_readings"
 CLUSTER_BY_HOUSEHOLD_SQL = "SELECT * FROM meter_readings"
+
+
+def _event_time_load(feed: Feed, columns: list[str], keep: bool) -> str:
+    pattern = _DUCK_PATTERNS[feed.time_pattern]
+    cond = "wm IS NULL OR ts > wm" if keep else "wm IS NOT NULL AND (ts IS NULL OR ts <= wm)"
+    body = (
+        ", ".join(f't."{c}"' for c in columns) + ", f.landed_at AS load_timestamp" if keep else
+        "t.household_id, t.\"timestamp\", t.source_file, t.landed_at, wm AS watermark, "
+        "CASE WHEN ts IS NULL THEN 'unparsed_time' ELSE 'not_after_watermark' END AS reason"
+    )
+    return f"""
+WITH t AS (SELECT *, try_strptime("timestamp", '{pattern}') AS ts FROM {feed.table}),
+f AS (SELECT source_file, min(landed_at) AS landed_at, max(ts) AS fmax FROM t GROUP BY 1),
+w AS (SELECT source_file, landed_at, max(fmax) OVER (ORDER BY landed_at, source_file
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wm FROM f)
+SELECT {body} FROM t JOIN w f ON t.source_file = f.source_file WHERE {cond}
+"""
+
+
+# Bronze tables after loading every landed file in landing order.
+BRONZE_ENERGY_LOAD_SQL = _event_time_load(ENERGY, ENERGY_COLUMNS, True)
+BRONZE_WEATHER_LOAD_SQL = _event_time_load(WEATHER, WEATHER_COLUMNS, True)
+LATE_READING_QUARANTINE_SQL = _event_time_load(ENERGY, ENERGY_COLUMNS, False)
+
+BRONZE_DEVICE_LOAD_SQL = f"""
+WITH f AS (SELECT source_file, min(landed_at) AS landed_at FROM device_readings GROUP BY 1),
+w AS (SELECT source_file, landed_at, max(landed_at) OVER (ORDER BY landed_at, source_file
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior FROM f)
+SELECT {", ".join(f'd."{c}"' for c in DEVICE_COLUMNS)}, w.landed_at AS load_timestamp
+FROM device_readings d JOIN w ON d.source_file = w.source_file WHERE prior IS NULL OR w.landed_at > prior
+"""
+
+BRONZE_GRID_LOAD_SQL = f"SELECT {', '.join(chr(34) + c + chr(34) for c in GRID_COLUMNS)}, landed_at AS load_timestamp FROM grid_readings"
+BRONZE_TARIFF_LOAD_SQL = f"SELECT {', '.join(chr(34) + c + chr(34) for c in TARIFF_COLUMNS)}, landed_at AS load_timestamp FROM tariff_records"
+
+FEED_HIGH_WATERMARKS_SQL = """
+SELECT 'energy' AS feed, max(try_strptime("timestamp", '%d-%m-%Y %H:%M')) AS last_ts FROM meter_readings
+UNION ALL SELECT 'weather', max(try_strptime("timestamp", '%d-%m-%Y')) FROM weather_readings
+UNION ALL SELECT 'device', max(CAST(landed_at AS TIMESTAMP)) FROM device_readings
+UNION ALL SELECT 'grid', max(CAST(landed_at AS TIMESTAMP)) FROM grid_readings
+UNION ALL SELECT 'tariff', max(CAST(landed_at AS TIMESTAMP)) FROM tariff_records
+"""

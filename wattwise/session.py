@@ -18,9 +18,17 @@ JOB_CONF = {
 }
 
 
+# On a local file system listing is cheap, so partition folders are listed directly
+# instead of by a Spark job of one task per folder (which suits object stores).
+LOCAL_CONF = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "100000"}
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the job settings to a session (idempotent)."""
-    for k, v in JOB_CONF.items():
+    conf = dict(JOB_CONF)
+    if spark.conf.get("spark.master", "").startswith("local"):
+        conf.update(LOCAL_CONF)
+    for k, v in conf.items():
         if spark.conf.get(k, None) != v:
             spark.conf.set(k, v)
     return spark
