@@ -483,3 +483,28 @@ UNION ALL SELECT 'device', max(CAST(landed_at AS TIMESTAMP)) FROM device_reading
 UNION ALL SELECT 'grid', max(CAST(landed_at AS TIMESTAMP)) FROM grid_readings
 UNION ALL SELECT 'tariff', max(CAST(landed_at AS TIMESTAMP)) FROM tariff_records
 """
+
+_HOUSEHOLD_DAYS = f"""
+{SILVER_ENERGY_CTE}, {SILVER_WEATHER_CTE},
+u AS (SELECT household_id, CAST("timestamp" AS DATE) AS day, sum(energy_usage_kwh) AS usage FROM silver_energy GROUP BY 1, 2),
+t AS (SELECT household_id, CAST("timestamp" AS DATE) AS day, avg(temperature_celsius) AS temperature FROM silver_weather GROUP BY 1, 2),
+z AS (SELECT DISTINCT household_id, CAST("timestamp" AS DATE) AS day, climate_zone FROM silver_weather),
+hd AS (SELECT z.climate_zone, u.usage, t.temperature FROM u JOIN t USING (household_id, day) JOIN z USING (household_id, day)
+       WHERE u.usage IS NOT NULL AND NOT isnan(u.usage) AND t.temperature IS NOT NULL AND NOT isnan(t.temperature))
+"""
+
+WEATHER_USAGE_CORRELATION_SQL = f"""
+WITH {_HOUSEHOLD_DAYS}
+SELECT climate_zone, count(*) AS pairs,
+       CASE WHEN count(*) >= 2 AND var_pop(temperature) > 0 AND var_pop(usage) > 0 THEN corr(temperature, usage) END AS correlation
+FROM hd GROUP BY 1
+"""
+
+USAGE_TEMPERATURE_REGRESSION_SQL = f"""
+WITH {_HOUSEHOLD_DAYS}
+SELECT climate_zone, count(*) AS pairs,
+       CASE WHEN count(*) >= 2 AND var_pop(temperature) > 0 THEN regr_intercept(usage, temperature) END AS intercept,
+       CASE WHEN count(*) >= 2 AND var_pop(temperature) > 0 THEN regr_slope(usage, temperature) END AS slope,
+       CASE WHEN count(*) >= 2 AND var_pop(temperature) > 0 THEN regr_r2(usage, temperature) END AS r_squared
+FROM hd GROUP BY 1
+"""
