@@ -48,11 +48,12 @@ GRID_COLUMNS = list(GRID.text_columns + GRID.measures + ("source_file", "phase_i
 TARIFF_COLUMNS = list(TARIFF.text_columns + TARIFF.measures + ("source_file", "landed_at"))
 
 
-def _silver_cte(feed: Feed, columns: list[str]) -> str:
+def _silver_cte(feed: Feed, columns: list[str], source: str | None = None) -> str:
     distinct = "DISTINCT " if feed.dedup else ""
+    src = f"({source}) s" if source else feed.table
     return (
         f"silver_{feed.name} AS (\n  SELECT {distinct}* FROM (\n  SELECT\n    {_typed_select(feed, columns)}\n"
-        f"  FROM {feed.table}) t\n  WHERE {_rule(feed)}\n)"
+        f"  FROM {src}) t\n  WHERE {_rule(feed)}\n)"
     )
 
 
@@ -508,3 +509,39 @@ SELECT climate_zone, count(*) AS pairs,
        CASE WHEN count(*) >= 2 AND var_pop(temperature) > 0 THEN regr_r2(usage, temperature) END AS r_squared
 FROM hd GROUP BY 1
 """
+
+_GOLD_SQL = {
+    "dim_household": DIM_HOUSEHOLD_SQL, "dim_weather": DIM_WEATHER_SQL, "dim_device": DIM_DEVICE_SQL,
+    "dim_grid": DIM_GRID_SQL, "dim_tariff": DIM_TARIFF_SQL, "fact_energy_usage": FACT_ENERGY_USAGE_SQL,
+    "daily_energy_summary": DAILY_ENERGY_SUMMARY_SQL, "monthly_energy_summary": MONTHLY_ENERGY_SUMMARY_SQL,
+    "yearly_energy_summary": YEARLY_ENERGY_SUMMARY_SQL, "energy_kpi": ENERGY_KPI_SQL,
+    "billing_analytics": BILLING_ANALYTICS_SQL, "device_monitoring": DEVICE_MONITORING_SQL,
+    "weather_impact": WEATHER_IMPACT_SQL, "executive_dashboard": EXECUTIVE_DASHBOARD_SQL,
+}
+
+# Row count of each gold table of the scheduled run, whose silver tables read bronze as
+# loaded: the event-time watermark has dropped late meter and weather rows.
+_LOADED_SILVER = ",\n".join([
+    _silver_cte(ENERGY, ENERGY_COLUMNS, BRONZE_ENERGY_LOAD_SQL), _silver_cte(WEATHER, WEATHER_COLUMNS, BRONZE_WEATHER_LOAD_SQL),
+    SILVER_DEVICE_CTE, SILVER_GRID_CTE, SILVER_TARIFF_CTE,
+])
+
+
+def _over_loaded(query: str) -> str:
+    body = query.strip()
+    assert body.startswith("WITH ")
+    # Each gold query opens with the silver CTEs it needs; swap in the loaded ones.
+    for cte in (SILVER_ENERGY_CTE, SILVER_WEATHER_CTE, SILVER_DEVICE_CTE, SILVER_GRID_CTE, SILVER_TARIFF_CTE):
+        body = body.replace(cte + ",", "").replace(cte, "")
+    rest = body[len("WITH "):].lstrip().lstrip(",")
+    return f"WITH {_LOADED_SILVER}" + ("," if rest.strip() and not rest.lstrip().startswith("SELECT") else "") + "\n" + rest
+
+
+FULL_REFRESH_RUN_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({_over_loaded(q)})) AS row_count" for name, q in _GOLD_SQL.items()
+)
+
+EXPORT_GOLD_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, 'SUCCESS' AS status, (SELECT count(*) FROM ({q})) AS rows_written, "
+    f"CAST(NULL AS VARCHAR) AS error_message" for name, q in _GOLD_SQL.items()
+)
