@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType, TimestampType
 
+from wattwise.session import ship_package
+
 
 class SnapshotNotFound(LookupError):
     """No snapshot matches the requested version or time."""
@@ -147,62 +149,50 @@ def merge_batches(target: DataFrame, batches: DataFrame, keys: list[str], order:
 
 # ---------------------------------------------------------------- SCD2 versions
 
-def _null_safe_key(values: tuple) -> tuple:
-    out = []
-    for v in values:
-        if v is None or (isinstance(v, float) and v != v):
-            out.append(("nan",) if isinstance(v, float) else (None,))
-        elif v is pd.NA or v is pd.NaT:
-            out.append((None,))
-        else:
-            out.append(("v", v))
-    return tuple(out)
-
-
-def scd2_fold(rows: pd.DataFrame, key: list[str], tracked: list[str], batch_col: str, order: list[str]) -> pd.DataFrame:
-    """Versions of one household from its existing versions and its new batches, in order.
-
-    `rows` holds existing versions (kind 'version', with effective_date, end_date,
-    is_current) and batch rows (kind 'batch', with the batch's time in `batch_col`).
-    A batch opens a version for each distinct tracked tuple that equals no current
-    version; if any opens, current versions not repeated in the batch close at the
-    batch's time. A batch that brings nothing new changes nothing.
+def _is_missing(v) -> bool:
+    return v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and v != v)
+
+
+def scd2_fold(versions: list[tuple], batches: list[tuple], n_key: int) -> list[tuple]:
+    """Versions of one key from its existing versions and its new batch rows, in order.
+
+    `versions` holds (values, effective_date, end_date, is_current); `batches` holds
+    (batch order key, batch time, values) in batch order. A batch opens a version for
+    each distinct tracked tuple that equals no current version; if any opens, current
+    versions not repeated in the batch close at the batch's time. A batch that brings
+    nothing new changes nothing. Values are compared as given: NULL (None) equals NULL.
     """
-    cols = key + tracked
-    versions = rows[rows["__kind"] == "version"]
-    out: list[dict] = [dict(r) for r in versions[cols + ["effective_date", "end_date", "is_current"]].to_dict("records")]
-    current = {i for i, r in enumerate(out) if r["is_current"]}
-    batches = rows[rows["__kind"] == "batch"].sort_values(order, kind="mergesort")
-    for _, grp in batches.groupby(order, sort=False, dropna=False):
-        at = grp[batch_col].iloc[0]
-        tuples: dict[tuple, dict] = {}
-        for rec in grp[cols].to_dict("records"):
-            tuples.setdefault(_null_safe_key(tuple(rec[c] for c in tracked)), rec)
-        cur_keys = {_null_safe_key(tuple(out[i][c] for c in tracked)): i for i in current}
-        new = [k for k in tuples if k not in cur_keys]
-        if not new:
-            continue
-        for k, i in cur_keys.items():
-            if k not in tuples:
-                out[i]["end_date"] = at
-                out[i]["is_current"] = False
-                current.discard(i)
-        for k in new:
-            rec = dict(tuples[k])
-            rec.update(effective_date=at, end_date=None, is_current=True)
-            out.append(rec)
-            current.add(len(out) - 1)
-    frame = pd.DataFrame(out, columns=cols + ["effective_date", "end_date", "is_current"])
-    return frame
+    out = [list(v) for v in versions]
+    current = {tuple(v[0][n_key:]): i for i, v in enumerate(out) if v[3]}
+    i = 0
+    while i < len(batches):
+        j = i
+        seen: dict[tuple, tuple] = {}
+        while j < len(batches) and batches[j][0] == batches[i][0]:
+            seen.setdefault(tuple(batches[j][2][n_key:]), batches[j][2])
+            j += 1
+        at = batches[i][1]
+        if not all(t in current for t in seen):
+            for t in [t for t in current if t not in seen]:
+                idx = current.pop(t)
+                out[idx][2], out[idx][3] = at, False
+            for t, vals in seen.items():
+                if t not in current:
+                    out.append([vals, at, None, True])
+                    current[t] = len(out) - 1
+        i = j
+    return [tuple(o) for o in out]
 
 
 def scd2_apply(history: DataFrame, changes: DataFrame, keys: list[str], tracked: list[str],
                batch_time: str = "landed_at", batch_order: list[str] | None = None) -> DataFrame:
     """Apply change batches to a version history, batch by batch per key.
 
-    Grouped by key with applyInPandas: each group is one household's versions and its
-    rows in the new batches, which the landing schedule bounds, so groups stay small
-    however large the table grows. Returns the full history (old and new versions).
+    Rows are hash-partitioned by key and sorted by key, then existing versions before
+    batch rows, then batch order; one pass per partition (mapInPandas) folds each key's
+    rows in turn. A key's rows are its versions and its rows in the new batches, which
+    the landing schedule bounds, so no task holds more than its share of keys. Returns
+    the full history (old and new versions).
     """
     order = batch_order or [batch_time, "source_file"]
     value_cols = keys + tracked
@@ -215,23 +205,58 @@ def scd2_apply(history: DataFrame, changes: DataFrame, keys: list[str], tracked:
     history, changes = enc(history), enc(changes)
     hist = history.select(
         *value_cols, "effective_date", "end_date", "is_current",
-        F.lit("version").alias("__kind"),
-        *[F.lit(None).cast(changes.schema[c].dataType).alias(c) for c in order],
+        F.lit(0).alias("__kind"), *[F.lit(None).cast(changes.schema[c].dataType).alias(c) for c in order],
     )
     batch = changes.select(
         *value_cols,
         F.lit(None).cast("timestamp").alias("effective_date"), F.lit(None).cast("timestamp").alias("end_date"),
-        F.lit(None).cast("boolean").alias("is_current"), F.lit("batch").alias("__kind"), *order,
+        F.lit(None).cast("boolean").alias("is_current"), F.lit(1).alias("__kind"), *order,
     )
-    both = hist.unionByName(batch)
+    both = hist.unionByName(batch).repartition(*keys).sortWithinPartitions(*keys, "__kind", *order)
+    out_cols = value_cols + ["effective_date", "end_date", "is_current"]
     out_schema = StructType(
         [both.schema[c] for c in value_cols]
         + [StructField("effective_date", TimestampType()), StructField("end_date", TimestampType()),
            StructField("is_current", BooleanType())]
     )
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        return scd2_fold(pdf, keys, tracked, batch_time, order)
-
-    out = both.groupBy(*keys).applyInPandas(fold, out_schema)
-    return out.withColumns({c: F.col(c).cast("double") for c in doubles})
+    n_key = len(keys)
+    time_at = len(value_cols) + 4 + order.index(batch_time)
+    all_cols = list(both.columns)
+
+    def fold_partition(batches):
+        current_key, versions, rows, out = None, [], [], []
+
+        def flush():
+            if versions or rows:
+                out.extend(scd2_fold(versions, rows, n_key))
+
+        for pdf in batches:
+            cols = [[None if _is_missing(v) else v for v in pdf[c].tolist()] for c in all_cols]
+            for r in zip(*cols):
+                k = r[:n_key]
+                if k != current_key:
+                    flush()
+                    current_key, versions, rows = k, [], []
+                vals = r[:len(value_cols)]
+                if r[len(value_cols) + 3] == 0:
+                    versions.append((vals, r[len(value_cols)], r[len(value_cols) + 1], bool(r[len(value_cols) + 2])))
+                else:
+                    rows.append((r[len(value_cols) + 4:], r[time_at], vals))
+            if len(out) >= 10000:
+                yield _frame(out, out_cols, len(value_cols))
+                out = []
+        flush()
+        if out:
+            yield _frame(out, out_cols, len(value_cols))
+
+    ship_package(changes.sparkSession)
+    result = both.mapInPandas(fold_partition, out_schema)
+    return result.withColumns({c: F.col(c).cast("double") for c in doubles})
+
+
+def _frame(out: list[tuple], cols: list[str], n_values: int) -> pd.DataFrame:
+    data = {c: [o[0][i] for o in out] for i, c in enumerate(cols[:n_values])}
+    data["effective_date"] = [o[1] for o in out]
+    data["end_date"] = [o[2] for o in out]
+    data["is_current"] = [o[3] for o in out]
+    return pd.DataFrame(data, columns=cols)

@@ -16,9 +16,13 @@ def start(spark: SparkSession) -> SparkSession:
     return prepare(spark)
 
 
-def landed(spark: SparkSession, feed_dir: str, feed: Feed) -> DataFrame:
-    """The landed rows of a feed, every column as received."""
-    return scan_feed(spark, feed_dir, feed)
+def landed(spark: SparkSession, feed_dir: str, feed: Feed, by_file: bool = False) -> DataFrame:
+    """The landed rows of a feed, every column as received.
+
+    With `by_file`, a large input that needs spreading is spread so that each landed
+    file's rows stay in one task (for writers that lay out one folder per file).
+    """
+    return scan_feed(spark, feed_dir, feed, ["landed_at", "source_file"] if by_file else None)
 
 
 def cleaned(spark: SparkSession, feed_dir: str, feed: Feed) -> DataFrame:

@@ -72,3 +72,21 @@ def ensure_dir(path: str) -> None:
     p = local_path(path)
     if "://" not in p:
         os.makedirs(p, exist_ok=True)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (as spark-submit --py-files does).
+
+    Needed by steps that run Python in tasks. Done once per session; a package already
+    installed on the cluster's workers makes it unnecessary but harmless.
+    """
+    key = "spark.wattwise.shipped"
+    if spark.conf.get(key, None) == "true":
+        return
+    import shutil
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    stage = tempfile.mkdtemp(prefix="wattwise-pyfiles-")
+    archive = shutil.make_archive(os.path.join(stage, "wattwise"), "zip", os.path.dirname(pkg_dir), "wattwise")
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(key, "true")
