@@ -390,7 +390,7 @@ SELECT 'dim_household', 'household_id', 'unique', coalesce(sum(n), 0) FROM
 SELECT test_table, test_column, test_name, CAST(failing_rows AS BIGINT) AS failing_rows, failing_rows = 0 AS passed FROM tests
 """
 
-# Monthly stand-in snapshots of the tariff table: snapshot i at 2024-02-01 plus i months.
+# Monthly snapshots of the tariff table: snapshot i is taken at 2024-02-01 plus i months.
 _SNAPSHOT_CALENDAR = (
     "SELECT CAST(i AS BIGINT) AS snapshot_id, CAST(TIMESTAMP '2024-02-01 00:00:00' + to_months(CAST(i AS INTEGER)) AS TIMESTAMP) AS snapshot_ts "
     "FROM range(25) t(i)"
