@@ -8,7 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import assert_rows_equal, data_root, duck, duck_rows, spark_rows
+from tests.conftest import data_root, duck, duck_rows, spark_rows
 from wattwise.feeds import ENERGY
 from wattwise.operators import analytics
 from wattwise.plans import analytics as jobs

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.conftest import assert_rows_equal, data_root, duck, duck_rows, spark_rows
 from wattwise.feeds import ENERGY, GRID

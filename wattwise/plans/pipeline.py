@@ -24,12 +24,6 @@ from wattwise.sources.tables import export_table
 
 log = logging.getLogger(__name__)
 
-GOLD_TABLES = (
-    "dim_household", "dim_weather", "dim_device", "dim_grid", "dim_tariff", "fact_energy_usage",
-    "daily_energy_summary", "monthly_energy_summary", "yearly_energy_summary", "energy_kpi",
-    "billing_analytics", "device_monitoring", "weather_impact", "executive_dashboard",
-)
-
 EXPORT_SCHEMA = StructType([
     StructField("table_name", StringType()), StructField("status", StringType()),
     StructField("rows_written", LongType()), StructField("error_message", StringType()),
