@@ -23,6 +23,7 @@ CASES = [
     (gold.hourly_load_profile, sql.HOURLY_LOAD_PROFILE_SQL, False),
     (gold.top_households_by_usage, sql.TOP_HOUSEHOLDS_BY_USAGE_SQL, True),
     (gold.household_monthly_cost, sql.HOUSEHOLD_MONTHLY_COST_SQL, False),
+    (gold.peak_hour_by_region, sql.PEAK_HOUR_BY_REGION_SQL, False),
 ]
 
 

@@ -202,3 +202,23 @@ def preview_rows(df: DataFrame, n: int = 10, order_by: list[str] | None = None)
     keys = order_by or []
     rest = [c for c in df.columns if c not in keys]
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in keys + rest]).limit(n)
+
+
+def peak_hour_by_region(energy: DataFrame) -> DataFrame:
+    """Each region's hour of day (UTC) with the highest mean usage, for demand response.
+
+    Means are over readings with a usage value (NULL and NaN left out); a tie goes to the
+    earlier hour. Per region the winner is taken with `max_by` over at most 24 grouped
+    rows, so no window or sort runs over readings.
+    """
+    usable = energy.filter(F.col("energy_usage_kwh").isNotNull() & ~F.isnan("energy_usage_kwh"))
+    hourly = usable.groupBy("region_name", F.hour("timestamp").alias("hour")).agg(
+        F.avg("energy_usage_kwh").alias("average_usage"), F.count(F.lit(1)).alias("readings")
+    )
+    best = hourly.groupBy("region_name").agg(
+        F.max_by(F.struct("hour", "average_usage", "readings"), F.struct("average_usage", -F.col("hour"))).alias("b")
+    )
+    return best.select(
+        "region_name", F.col("b.hour").cast("int").alias("peak_hour"),
+        F.col("b.average_usage").alias("average_usage"), F.col("b.readings").alias("readings"),
+    )

@@ -188,3 +188,9 @@ def executive_dashboard(spark: SparkSession, feed_dir: str, work_dir: str | None
         cleaned(spark, feed_dir, DEVICE), cleaned(spark, feed_dir, TARIFF),
     )
     return _gold(spark, "executive_dashboard", df, work_dir)
+
+
+def peak_hour_by_region(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each region's hour of day with the highest mean usage."""
+    start(spark)
+    return reports.peak_hour_by_region(cleaned(spark, feed_dir, ENERGY))

@@ -545,3 +545,12 @@ EXPORT_GOLD_TABLES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, 'SUCCESS' AS status, (SELECT count(*) FROM ({q})) AS rows_written, "
     f"CAST(NULL AS VARCHAR) AS error_message" for name, q in _GOLD_SQL.items()
 )
+
+PEAK_HOUR_BY_REGION_SQL = f"""
+WITH {SILVER_ENERGY_CTE},
+h AS (SELECT region_name, hour("timestamp") AS hr, avg(energy_usage_kwh) AS average_usage, count(*) AS readings
+      FROM silver_energy WHERE energy_usage_kwh IS NOT NULL AND NOT isnan(energy_usage_kwh) GROUP BY 1, 2)
+SELECT region_name, CAST(hr AS INTEGER) AS peak_hour, average_usage, readings FROM (
+  SELECT *, row_number() OVER (PARTITION BY region_name ORDER BY average_usage DESC, hr) AS rk FROM h)
+WHERE rk = 1
+"""
