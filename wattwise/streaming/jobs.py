@@ -192,32 +192,58 @@ def hourly_usage_watermarked(spark: SparkSession, landing_dir: str, schema: Stru
 
 # ---------------------------------------------------------------- first copies
 
-def first_copies_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str,
-                       lineage: tuple[str, ...] = ("landed_at", "source_file")) -> None:
-    """Append the copy groups first seen in this batch, each with its earliest landed copy.
-
-    Copies are rows equal in every column but the lineage (NULL equals NULL); the
-    earliest copy is the first by `lineage` order (landing time, then file name). Groups
-    already written by earlier batches are skipped with a null-safe anti-join against
-    the output itself, which is the record of groups seen.
+LINEAGE_ORDER = ("landed_at", "source_file")
+LAST_FILE_SCHEMA = "landed_at timestamp, source_file string"
+
+
+def first_copies_batch(spark: SparkSession, updates: DataFrame, batch_id: int, out_dir: str,
+                       columns: list[str], value_cols: list[str]) -> None:
+    """Append the copy groups first seen in this batch, each as its earliest copy.
+
+    `updates` holds the groups this batch touched with their earliest (`__first`) and
+    latest (`__last`) copy so far, kept by Spark's state store; they are few next to
+    the rows they summarize. Files arrive in landing
+    order, so a group is new exactly when its earliest copy is later than every file of
+    earlier batches; that bound is the batch-keyed record of the latest file seen.
     """
-    cols = [c for c in batch.columns if c not in lineage]
-    earliest = batch.groupBy(*cols).agg(F.min(F.struct(*[F.col(c) for c in lineage])).alias("__first"))
-    earliest = earliest.select(*cols, *[F.col(f"__first.{c}").alias(c) for c in lineage])
-    seen = read_batches(spark, out_dir, batch.schema, before=batch_id)
-    cond = [earliest[c].eqNullSafe(seen[c]) for c in cols]
-    new = earliest.join(seen, cond, "left_anti").select(*batch.columns)
-    write_batch(new, out_dir, batch_id)
+    seen = read_batches(spark, f"{out_dir}._last_file", LAST_FILE_SCHEMA, before=batch_id)
+    prev = seen.agg(F.max(F.struct(*LINEAGE_ORDER)).alias("m")).first()[0]
+    # The touched groups are staged once (batch-keyed), so the steps below read them
+    # back instead of re-running the stateful aggregate.
+    staged = f"{out_dir}._updates"
+    write_batch(updates, staged, batch_id)
+    updates = spark.read.parquet(staged).filter(F.col("batch_id") == F.lit(batch_id)).drop("batch_id")
+    new = updates
+    if prev is not None:
+        bound = F.struct(*[F.lit(prev[i]).cast(t).alias(c) for i, (c, t) in enumerate(
+            [("landed_at", "timestamp"), ("source_file", "string")])])
+        new = updates.filter(F.col("__first") > bound)
+    rows = new.select(*[F.col(f"__first.{c}").alias(c) if c in LINEAGE_ORDER else F.col(c) for c in columns])
+    write_batch(rows, out_dir, batch_id)
+    latest = updates.agg(F.max("__last").alias("m")).first()[0]
+    last = latest if latest is not None else prev
+    record = [(last[0], last[1])] if last is not None else []
+    write_batch(spark.createDataFrame(record, LAST_FILE_SCHEMA), f"{out_dir}._last_file", batch_id)
 
 
 def weather_first_copies(spark: SparkSession, landing_dir: str, schema: StructType, out_dir: str,
                          checkpoint_dir: str, files_per_trigger: int = 16) -> DataFrame:
-    """Weather observations as they land, without copies re-sent in later files."""
+    """Weather observations as they land, without copies re-sent in later files.
+
+    Copies are rows equal in every column but the lineage (NULL equals NULL); each copy
+    group is written once, as its earliest landed copy (landing time, then file name).
+    The per-group state lives in the streaming aggregate's state store, partitioned by
+    group, so no batch rescans the output.
+    """
+    columns = schema.fieldNames()
+    value_cols = [c for c in columns if c not in LINEAGE_ORDER]
     stream = landed_file_stream(spark, landing_dir, schema, files_per_trigger)
-    q = (stream.writeStream.option("checkpointLocation", checkpoint_dir)
-         .foreachBatch(lambda df, batch_id: first_copies_batch(spark, df, batch_id, out_dir))
+    lineage = F.struct(*LINEAGE_ORDER)
+    groups = stream.groupBy(*value_cols).agg(F.min(lineage).alias("__first"), F.max(lineage).alias("__last"))
+    q = (groups.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
+         .foreachBatch(lambda df, batch_id: first_copies_batch(spark, df, batch_id, out_dir, columns, value_cols))
          .trigger(availableNow=True).start())
     run_to_end(q)
     if not table_exists(spark, out_dir):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(out_dir).drop("batch_id").select(*schema.fieldNames())
+    return spark.read.parquet(out_dir).drop("batch_id").select(*columns)
