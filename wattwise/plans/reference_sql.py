@@ -521,20 +521,13 @@ _GOLD_SQL = {
 
 # Row count of each gold table of the scheduled run, whose silver tables read bronze as
 # loaded: the event-time watermark has dropped late meter and weather rows.
-_LOADED_SILVER = ",\n".join([
-    _silver_cte(ENERGY, ENERGY_COLUMNS, BRONZE_ENERGY_LOAD_SQL), _silver_cte(WEATHER, WEATHER_COLUMNS, BRONZE_WEATHER_LOAD_SQL),
-    SILVER_DEVICE_CTE, SILVER_GRID_CTE, SILVER_TARIFF_CTE,
-])
+_LOADED_ENERGY_CTE = _silver_cte(ENERGY, ENERGY_COLUMNS, BRONZE_ENERGY_LOAD_SQL)
+_LOADED_WEATHER_CTE = _silver_cte(WEATHER, WEATHER_COLUMNS, BRONZE_WEATHER_LOAD_SQL)
 
 
 def _over_loaded(query: str) -> str:
-    body = query.strip()
-    assert body.startswith("WITH ")
-    # Each gold query opens with the silver CTEs it needs; swap in the loaded ones.
-    for cte in (SILVER_ENERGY_CTE, SILVER_WEATHER_CTE, SILVER_DEVICE_CTE, SILVER_GRID_CTE, SILVER_TARIFF_CTE):
-        body = body.replace(cte + ",", "").replace(cte, "")
-    rest = body[len("WITH "):].lstrip().lstrip(",")
-    return f"WITH {_LOADED_SILVER}" + ("," if rest.strip() and not rest.lstrip().startswith("SELECT") else "") + "\n" + rest
+    """The gold query with its energy and weather silver rows taken from bronze as loaded."""
+    return query.replace(SILVER_ENERGY_CTE, _LOADED_ENERGY_CTE).replace(SILVER_WEATHER_CTE, _LOADED_WEATHER_CTE)
 
 
 FULL_REFRESH_RUN_SQL = "\nUNION ALL\n".join(
