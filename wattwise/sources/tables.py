@@ -114,15 +114,20 @@ def with_columns_of(df: DataFrame, schema: StructType | None) -> DataFrame:
     return df.unionByName(empty, allowMissingColumns=True)
 
 
-def sink_overwrite_evolve(df: DataFrame, path: str, staging_path: str) -> None:
+def sink_overwrite_evolve(df: DataFrame, path: str, staging_path: str | None = None) -> None:
     """Replace the rows; the schema becomes the old columns plus the new ones.
 
-    The new rows are written to `staging_path` first and swapped in only after a full
-    write, since a folder cannot be overwritten while it is being read.
+    When the new rows are computed from the table itself, give `staging_path`: they are
+    written there first and swapped in only after a full write, since a folder cannot be
+    overwritten while it is being read. Otherwise the table is overwritten in place.
     """
     spark = df.sparkSession
-    out = with_columns_of(df, table_schema(spark, path))
-    check_compatible(out.schema, table_schema(spark, path))
+    current = table_schema(spark, path)
+    out = with_columns_of(df, current)
+    check_compatible(out.schema, current)
+    if staging_path is None:
+        out.write.mode("overwrite").parquet(path)
+        return
     out.write.mode("overwrite").parquet(staging_path)
     replace_table(spark, staging_path, path)
 
