@@ -58,3 +58,21 @@ def test_merge_upsert_replaces_keys_and_is_idempotent(spark):
 def test_preview_orders_nulls_first_and_keeps_copies(spark):
     df = spark.createDataFrame([("b", 2), (None, 1), ("a", 3), ("a", 3)], "k string, v int")
     assert [tuple(r) for r in reports.preview_rows(df, 3, ["k"]).collect()] == [(None, 1), ("a", 3), ("a", 3)]
+
+
+def test_spread_leaves_small_inputs_and_keeps_every_row(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from tests.conftest import data_root
+    from wattwise.sources.landed import spread
+
+    small = spark.read.parquet(f"{sf0001}/tariff_records.parquet")
+    assert spread(spark, small) is small
+    # A single-row-group file above the size threshold.
+    big = spark.read.parquet(f"{data_root()}/sf0.1/meter_readings.parquet")
+    spread_rows = spread(spark, big)
+    assert spread_rows.rdd.getNumPartitions() >= min(spark.sparkContext.defaultParallelism, 2)
+    assert spread_rows.count() == big.count()
+    by_file = spread(spark, big, ["landed_at", "source_file"])
+    per_file = by_file.select("source_file", F.spark_partition_id().alias("p")).distinct()
+    assert per_file.groupBy("source_file").count().filter("count > 1").count() == 0
