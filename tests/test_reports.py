@@ -24,6 +24,7 @@ CASES = [
     (gold.top_households_by_usage, sql.TOP_HOUSEHOLDS_BY_USAGE_SQL, True),
     (gold.household_monthly_cost, sql.HOUSEHOLD_MONTHLY_COST_SQL, False),
     (gold.peak_hour_by_region, sql.PEAK_HOUR_BY_REGION_SQL, False),
+    (gold.household_daily_load_shape, sql.HOUSEHOLD_DAILY_LOAD_SHAPE_SQL, False),
 ]
 
 

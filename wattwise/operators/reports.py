@@ -222,3 +222,15 @@ def peak_hour_by_region(energy: DataFrame) -> DataFrame:
         "region_name", F.col("b.hour").cast("int").alias("peak_hour"),
         F.col("b.average_usage").alias("average_usage"), F.col("b.readings").alias("readings"),
     )
+
+
+def household_daily_load_shape(energy: DataFrame) -> DataFrame:
+    """Per household and hour of day (UTC): readings with a usage value and their mean.
+
+    NULL and NaN usages are left out. One grouped aggregate with map-side partial
+    aggregation, so a household holding many readings is combined before the shuffle.
+    """
+    usable = energy.filter(F.col("energy_usage_kwh").isNotNull() & ~F.isnan("energy_usage_kwh"))
+    return usable.groupBy("household_id", F.hour("timestamp").cast("int").alias("hour_of_day")).agg(
+        F.count(F.lit(1)).alias("readings"), F.avg("energy_usage_kwh").alias("average_usage")
+    )

@@ -194,3 +194,9 @@ def peak_hour_by_region(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Each region's hour of day with the highest mean usage."""
     start(spark)
     return reports.peak_hour_by_region(cleaned(spark, feed_dir, ENERGY))
+
+
+def household_daily_load_shape(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each household's mean usage per hour of day."""
+    start(spark)
+    return reports.household_daily_load_shape(cleaned(spark, feed_dir, ENERGY))

@@ -547,3 +547,10 @@ SELECT region_name, CAST(hr AS INTEGER) AS peak_hour, average_usage, readings FR
   SELECT *, row_number() OVER (PARTITION BY region_name ORDER BY average_usage DESC, hr) AS rk FROM h)
 WHERE rk = 1
 """
+
+HOUSEHOLD_DAILY_LOAD_SHAPE_SQL = f"""
+WITH {SILVER_ENERGY_CTE}
+SELECT household_id, CAST(hour("timestamp") AS INTEGER) AS hour_of_day, count(*) AS readings,
+       avg(energy_usage_kwh) AS average_usage
+FROM silver_energy WHERE energy_usage_kwh IS NOT NULL AND NOT isnan(energy_usage_kwh) GROUP BY 1, 2
+"""
