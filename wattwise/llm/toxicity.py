@@ -170,8 +170,10 @@ class ToxicityModel:
         return value[last], start[last]
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
+        """Probability that each text is toxic; 0 for a text without words."""
         slope, shift = self.scale
-        return 1 / (1 + np.exp(-np.clip(slope * self.values(texts)[0] + shift, -30, 30)))
+        told = np.array([TOKEN.search(t or "") is not None for t in texts])
+        return told / (1 + np.exp(-np.clip(slope * self.values(texts)[0] + shift, -30, 30)))
 
 
 def fit(texts: list[str], labels: list[int], seed: int = 4) -> ToxicityModel:
@@ -236,8 +238,8 @@ def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
 def toxicity_score(model: ToxicityModel | None, text: Column, spark: SparkSession) -> Column:
     """Probability that a text is toxic, judged by its most toxic window.
 
-    All overlapping windows of the whole text are scored. Null and empty texts get the
-    score of a window without words; without a model every score is 0.
+    All overlapping windows of the whole text are scored. Texts without words, null ones
+    too, get score 0, and so does every text if there is no model.
     """
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model)
@@ -248,7 +250,7 @@ def toxicity_score(model: ToxicityModel | None, text: Column, spark: SparkSessio
             scores = np.zeros(len(batch))
             if model is not None:
                 # Texts are scored together up to some millions of characters.
-                load = (batch.str.len().fillna(0).cumsum() // 4_000_000).to_numpy()
+                load = np.cumsum([len(text or "") for text in batch]) // 4_000_000
                 for part in np.unique(load):
                     scores[load == part] = model.scores(list(batch[load == part]))
             yield pd.Series(scores)
