@@ -60,19 +60,19 @@ def test_preview_orders_nulls_first_and_keeps_copies(spark):
     assert [tuple(r) for r in reports.preview_rows(df, 3, ["k"]).collect()] == [(None, 1), ("a", 3), ("a", 3)]
 
 
-def test_spread_leaves_small_inputs_and_keeps_every_row(spark, sf0001):
-    from pyspark.sql import functions as F
-
-    from tests.conftest import data_root
-    from wattwise.sources.landed import spread
-
-    small = spark.read.parquet(f"{sf0001}/tariff_records.parquet")
-    assert spread(spark, small) is small
-    # A single-row-group file above the size threshold.
-    big = spark.read.parquet(f"{data_root()}/sf0.1/meter_readings.parquet")
-    spread_rows = spread(spark, big)
-    assert spread_rows.rdd.getNumPartitions() >= min(spark.sparkContext.defaultParallelism, 2)
-    assert spread_rows.count() == big.count()
-    by_file = spread(spark, big, ["landed_at", "source_file"])
-    per_file = by_file.select("source_file", F.spark_partition_id().alias("p")).distinct()
-    assert per_file.groupBy("source_file").count().filter("count > 1").count() == 0
+def test_feeds_read_the_union_of_their_files_columns(spark, tmp_dir):
+    from wattwise.feeds import TARIFF
+    from wattwise.sources.landed import scan_feed
+
+    path = f"{tmp_dir}/{TARIFF.table}.parquet"
+    spark.createDataFrame([("h1", "1")], "household_id string, unit_rate string").write.mode("append").parquet(path)
+    spark.createDataFrame([("h2", "2", "x")], "household_id string, unit_rate string, new_column string").write.mode("append").parquet(path)
+    got = {r.household_id: r.new_column for r in scan_feed(spark, tmp_dir, TARIFF).collect()}
+    assert got == {"h1": None, "h2": "x"}
+
+
+def test_numbers_are_trimmed_of_all_white_space(spark):
+    from wattwise.functions.parsing import decimal_or_null
+
+    df = spark.createDataFrame([("\t1.5 ",), ("\n2\r\n",), ("1 5",)], "v string")
+    assert [r[0] for r in df.select(decimal_or_null("v")).collect()] == [1.5, 2.0, None]

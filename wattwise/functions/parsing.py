@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+# White space that may surround a number.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def is_decimal_text(text: Column) -> Column:
     """True when the text (already trimmed) is a plain decimal number."""
     return text.rlike(DECIMAL_TEXT)
@@ -22,7 +26,7 @@ def is_decimal_text(text: Column) -> Column:
 def decimal_or_null(col: str | Column) -> Column:
     """Trimmed decimal text as a double; 'NaN' as NaN; any other text as NULL."""
     c = F.col(col) if isinstance(col, str) else col
-    t = F.trim(c)
+    t = F.btrim(c, F.lit(WHITE_SPACE))
     return (
         F.when(t == F.lit("NaN"), F.lit(float("nan")))
         .when(is_decimal_text(t), t.try_cast("double"))

@@ -18,13 +18,15 @@ def compact_files(df: DataFrame, dest: str, n_files: int = 8) -> None:
     df.repartition(n_files).write.mode("overwrite").parquet(dest)
 
 
-def cluster_by_key(df: DataFrame, dest: str, key: str, n_files: int = 8, tiebreak: list[str] | None = None) -> None:
+def cluster_by_key(df: DataFrame, dest: str, key: str, n_files: int | None = None, tiebreak: list[str] | None = None) -> None:
     """Rows of one key stored together: file key ranges do not overlap, rows sorted in a file.
 
-    Range partitioning samples the key to cut the table into `n_files` ranges. The
+    Range partitioning samples the key to cut the table into ranges: `n_files` of them, or
+    as many as the session's shuffles have, joined where they would be small. The
     tiebreak columns let the range boundaries fall inside one very large key, so a key
     holding a large share of the rows spans consecutive files instead of filling one;
     NULL keys sort first. Parquet min/max statistics then let readers skip files.
     """
     order = [F.col(key).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in (tiebreak or [])]
-    df.repartitionByRange(n_files, *order).sortWithinPartitions(*order).write.mode("overwrite").parquet(dest)
+    ranges = df.repartitionByRange(n_files, *order) if n_files else df.repartitionByRange(*order)
+    ranges.sortWithinPartitions(*order).write.mode("overwrite").parquet(dest)

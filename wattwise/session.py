@@ -15,20 +15,14 @@ JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Tables with many partition folders are listed by this many tasks, not one a folder.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 
-# On a local file system listing is cheap, so partition folders are listed directly
-# instead of by a Spark job of one task per folder (which suits object stores).
-LOCAL_CONF = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "100000"}
-
-
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the job settings to a session (idempotent)."""
-    conf = dict(JOB_CONF)
-    if spark.conf.get("spark.master", "").startswith("local"):
-        conf.update(LOCAL_CONF)
-    for k, v in conf.items():
+    for k, v in JOB_CONF.items():
         if spark.conf.get(k, None) != v:
             spark.conf.set(k, v)
     return spark
@@ -63,17 +57,6 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/wattwise/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """A `file:` URI as a plain path, for the few places that list local folders."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_dir(path: str) -> None:
-    p = local_path(path)
-    if "://" not in p:
-        os.makedirs(p, exist_ok=True)
-
-
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (as spark-submit --py-files does).
 

@@ -7,7 +7,6 @@ and `source_file` / `landed_at` name the landed file a row came in.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from wattwise.feeds import Feed
@@ -27,42 +26,9 @@ def scan_parquet_merged(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(path)
 
 
-# Inputs smaller than this are read as they are; larger ones with fewer splits than the
-# session's parallelism are spread over it.
-SPREAD_MIN_BYTES = 4 * 1024 * 1024
-
-
-def input_bytes(spark: SparkSession, df: DataFrame) -> int:
-    """Total size of the files a scan reads."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in df.inputFiles():
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        total += int(p.getFileSystem(conf).getFileStatus(p).getLen())
-    return total
-
-
-def spread(spark: SparkSession, df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Spread a large input that arrives in too few splits over the session's parallelism.
-
-    A Parquet file is split at row-group boundaries, so a large file written as one row
-    group is scanned by one task. Landed feeds normally arrive as many files and never
-    take this path; when they do not, a round-robin repartition lets parsing, casting
-    and everything downstream run in parallel. With `keys`, rows are range-partitioned
-    on them instead, so rows sharing the keys (say, one landed file) stay in one task.
-    """
-    parallelism = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism or input_bytes(spark, df) < SPREAD_MIN_BYTES:
-        return df
-    return df.repartitionByRange(parallelism, *keys) if keys else df.repartition(parallelism)
-
-
-def scan_feed(spark: SparkSession, feed_dir: str, feed: Feed, spread_keys: list[str] | None = None) -> DataFrame:
-    """The landed rows of one feed. Feeds whose newer files add columns merge footers."""
-    path = feed_path(feed_dir, feed)
-    df = scan_parquet_merged(spark, path) if feed.late_columns else scan_parquet(spark, path)
-    return spread(spark, df, spread_keys)
+def scan_feed(spark: SparkSession, feed_dir: str, feed: Feed) -> DataFrame:
+    """The landed rows of one feed, with every column that any of its files carries."""
+    return scan_parquet_merged(spark, feed_path(feed_dir, feed))
 
 
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
@@ -97,10 +63,3 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]")
         .csv(path)
     )
-
-
-def landed_files(df: DataFrame) -> DataFrame:
-    """One row per landed file: source_file, landed_at (its earliest), rows."""
-    return df.groupBy("source_file").agg(
-        F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("rows")
-    )

@@ -181,4 +181,4 @@ def export_table(df: DataFrame, path: str, name: str) -> ExportResult:
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
         return ExportResult(name, "SUCCESS", int(obs.get["rows"]), None)
     except Exception as exc:
-        return ExportResult(name, "FAILED", 0, f"{type(exc).__name__}: {exc}"[:2000])
+        return ExportResult(name, "FAILED", 0, f"{type(exc).__name__}: {exc}")
