@@ -134,3 +134,26 @@ def test_scd2_closes_changed_versions(spark):
     out = history.scd2_apply(empty, df, ["household_id"], ["tariff_plan_type", "unit_rate"])
     got = sorted(spark_rows(out), key=lambda r: (r[0], r[3]))
     assert got == [("h1", "A", 1.0, t0, t1, False), ("h1", "B", 1.0, t1, None, True), ("h2", None, None, t1, None, True)]
+
+
+@pytest.mark.parametrize("apply", [jobs.merge_tariff_batches, jobs.apply_tariff_history])
+@pytest.mark.parametrize("stop_at", [1, 2])
+def test_a_stop_while_writing_never_damages_the_table(spark, tmp_dir, monkeypatch, apply, stop_at):
+    tariff = cleaned(spark, f"{data_root()}/sf0.001", TARIFF)
+    cut = tariff.agg(F.percentile_approx("landed_at", 0.5)).first()[0]
+    want = spark_rows(apply(spark, tariff, f"{tmp_dir}/whole"))
+    apply(spark, tariff.filter(F.col("landed_at") <= F.lit(cut)), f"{tmp_dir}/stopped")
+    writer, writes = type(tariff.write), []
+    write = writer.parquet
+
+    def stopping(self, path, *args, **kwargs):
+        writes.append(path)
+        if len(writes) == stop_at:
+            raise KeyboardInterrupt
+        return write(self, path, *args, **kwargs)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(writer, "parquet", stopping)
+        with pytest.raises(KeyboardInterrupt):
+            apply(spark, tariff, f"{tmp_dir}/stopped")
+    assert_rows_equal(spark_rows(apply(spark, tariff, f"{tmp_dir}/stopped")), want)
