@@ -13,7 +13,7 @@ MIN_WORDS = 5
 
 
 def _words(line: str | Column) -> Column:
-    return F.filter(F.split(line, r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    return F.array_remove(F.split(F.translate(line, "\t\x0b\f\r", "    "), " "), "")
 
 
 def _without(words: Column, i: Column) -> Column:
@@ -87,13 +87,18 @@ def near_duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
 def _earliest_neighbours(texts: DataFrame) -> DataFrame:
     """The earliest line one word apart from each, as (key, near), from (key, first, words)."""
     line = F.struct("first", "key")
-    left_out = texts.select(line.alias("line"), "words", F.explode_outer(F.sequence(F.lit(0), F.size("words"))).alias("gap")).select(
-        "line", "gap", F.xxhash64(_without(F.col("words"), F.col("gap"))).alias("rest"))
+    # The hash of two lists, one after the other, is that of the list they make together.
+    words, size = F.col("words"), F.size("words")
+    rests = F.transform(F.sequence(F.lit(0), size), lambda gap: F.xxhash64(
+        F.slice(words, 1, F.greatest(gap - 1, F.lit(0))), F.slice(words, gap + 1, size)))
+    left_out = texts.select(line.alias("line"), F.posexplode_outer(rests).alias("gap", "rest"))
     # Lines with a word replaced meet where that word was. A line with a word more meets
     # the whole shorter line, whose gap is 0.
-    variants = left_out.filter("gap > 0").select("line", F.lit("longer").alias("role"), F.xxhash64("rest").alias("variant")).union(
-        left_out.filter("gap = 0").select("line", F.lit("whole"), F.xxhash64("rest"))).union(
-        left_out.filter("gap > 0").select("line", F.lit("replaced"), F.xxhash64("rest", "gap")))
+    def key(role: str, *parts: str) -> Column:
+        return F.struct(F.lit(role).alias("role"), F.xxhash64(*parts).alias("variant"))
+
+    keys = F.when(F.col("gap") == 0, F.array(key("whole", "rest"))).otherwise(F.array(key("longer", "rest"), key("replaced", "rest", "gap")))
+    variants = left_out.select("line", F.explode_outer(keys).alias("at")).select("line", "at.*")
     role = F.col("role")
     met = variants.groupBy("variant").agg(
         F.min("line").alias("low"), F.max("line").alias("high"), F.min(F.when(role == "whole", F.col("line"))).alias("whole"),
