@@ -6,7 +6,7 @@ filter on the list's size below the steps that make the list, and so makes it tw
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattwise.session import new_workspace
@@ -46,10 +46,12 @@ def held_out(doc_id: Column) -> Column:
 
 def first_by_hash(rows: DataFrame, group: str, n: int) -> DataFrame:
     """A repeatable sample of `n` doc_ids in each group: those whose hashes are smallest."""
-    from pyspark.sql import Window
-
-    order = Window.partitionBy(group).orderBy(F.xxhash64("doc_id"), "doc_id")
-    return rows.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= n).drop("_rank")
+    # Hashes spread evenly, so a bound on them leaves about twice the rows that are needed.
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / F.lit(2.0**53)
+    sizes = broadcast_if_small(stored(rows.groupBy(group).agg(F.count("*").alias("_size")), "group-sizes"))
+    few = rows.join(sizes, group).withColumn("_draw", draw).filter(F.col("_draw") * F.col("_size") < 2 * n + 20)
+    order = Window.partitionBy(group).orderBy("_draw", "doc_id")
+    return few.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= n).select(rows.columns)
 
 
 def with_key(docs: DataFrame) -> DataFrame:

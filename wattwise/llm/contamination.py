@@ -93,7 +93,8 @@ def find_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_i
         F.sequence(F.least(F.greatest(x["at"] - runs(x["n"]) + 1, F.lit(0)), last(x["n"])), F.least(x["at"], last(x["n"]))),
         lambda s: F.shiftleft(s.cast("long"), 31) + x["n"]))))
     start, n = (lambda w: F.shiftright(w, 31).cast("int")), (lambda w: (w % (1 << 31)).cast("int"))
-    windows = (hashed(texts.join(hits, "doc"))
+    near_items = texts.join(broadcast_if_small(hits.select("doc")), "doc", "left_semi")
+    windows = (hashed(near_items.join(hits, "doc"))
                .select("doc", F.explode_outer(F.transform(around, lambda w: F.struct(
                    start(w).alias("start"), n(w).alias("n"), F.slice("hashes", start(w) + 1, runs(n(w))).alias("hashes")))).alias("w"))
                .select("doc", "w.*").withColumn("fp", simhash(F.col("hashes"))))
