@@ -5,23 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattwise.llm.common import stored, table
-
+from wattwise.llm.common import broadcast_if_small, stored, table
 
 #: Lines with fewer words have to be equal to count as repeats.
 MIN_WORDS = 5
 
 
-def _words(line: str | Column) -> Column:
-    return F.array_remove(F.split(F.translate(line, "\t\x0b\f\r", "    "), " "), "")
+def _lines(text: str) -> Column:
+    """The lines of a text, their words joined by single spaces."""
+    spaced = F.regexp_replace(text, r"[ \t\x0B\f\r]{2,}|[\t\x0B\f\r]", " ")
+    return F.transform(F.split(spaced, "\n"), lambda line: F.trim(line))
 
 
-def _without(words: Column, i: Column) -> Column:
-    """The words but for the one at place `i`, counted from 1; all words if `i` is 0."""
-    return F.filter(words, lambda w, at: at != i - 1)
+def _words(line: Column, count: Column) -> Column:
+    """The first words of a line, or the last ones if `count` is negative."""
+    return F.call_function("substring_index", line, F.lit(" "), count.cast("int"))
 
 
-def _halves(words: Column) -> Column:
+def _halves(line: Column, size: Column) -> Column:
     """Keys of which two lines within one edit share at least one.
 
     The edit lies in the first or in the second half, so the other half is equal. For a
@@ -29,20 +30,16 @@ def _halves(words: Column) -> Column:
     is cut for its own length and for one word less.
     """
     def cut(size: Column) -> list[Column]:
-        half = (size / 2).cast("int")
-        return [F.xxhash64(size, F.lit(0), F.slice(words, 1, half)),
-                F.xxhash64(size, F.lit(1), F.slice(words, F.size(words) - size + half + 1, size - half))]
-    return F.array(*cut(F.size(words)), *cut(F.size(words) - 1))
+        half = F.floor(size / 2)
+        return [F.xxhash64(size, F.lit(0), _words(line, half)),
+                F.xxhash64(size, F.lit(1), _words(line, half - size))]
+    return F.array(*cut(size), *cut(size - 1))
 
 
-def _one_word_apart(pairs: DataFrame, a: str, b: str) -> DataFrame:
-    """The rows whose lists `a` and `b` are equal but for one word replaced, added or left out."""
-    changed = F.zip_with(a, b, lambda x, y: ~x.eqNullSafe(y))
-    a_size, b_size, at = F.size(a), F.size(b), F.col("changed_at")
-    return pairs.withColumn("changed_at", F.array_position(changed, True).cast("int")).filter("changed_at > 0").filter(
-        F.when(a_size == b_size, _without(F.col(a), at) == _without(F.col(b), at))
-        .when(a_size == b_size + 1, _without(F.col(a), at) == F.col(b))
-        .when(b_size == a_size + 1, _without(F.col(b), at) == F.col(a)).otherwise(False))
+def _rest(line: str, size: str, gap: str) -> Column:
+    """The line without its word at place `gap`, counted from 1; the whole line if that is 0."""
+    before, after = _words(F.col(line), F.col(gap) - 1), _words(F.col(line), F.col(gap) - F.col(size))
+    return F.when(F.col(gap) == 0, F.col(line)).otherwise(F.trim(F.concat_ws(" ", before, after)))
 
 
 def near_duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -61,19 +58,20 @@ def near_duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     instead of to each other, so a common pattern costs no more than its lines. The words
     of linked lines are then compared.
     """
-    lines = docs.select(F.col(id_col).alias("id"), F.posexplode_outer(F.split(text_col, "\n")).alias("line_no", "line"))
-    key = F.unhex(F.md5(F.array_join("words", " ").cast("binary")))
+    lines = docs.select(F.col(id_col).alias("id"), F.posexplode_outer(_lines(text_col)).alias("line_no", "line"))
+    key = F.unhex(F.md5(F.col("line").cast("binary")))
+    size = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1
     seen = stored(
-        lines.withColumn("words", _words("line")).filter(F.size("words") > 0)
-        .select("id", "line_no", key.alias("key"), F.when(F.size("words") >= MIN_WORDS, _halves(F.col("words"))).alias("halves")), "lines")
+        lines.filter("line <> ''").select("id", "line_no", "line", size.alias("size"))
+        .select("id", "line_no", key.alias("key"), F.when(F.col("size") >= MIN_WORDS, _halves(F.col("line"), F.col("size"))).alias("halves")), "lines")
     distinct = stored(seen.groupBy("key").agg(
         F.min(F.struct("id", "line_no")).alias("first"), F.first("halves").alias("halves")), "distinct-lines")
 
-    halves = distinct.select("key", "first", F.explode_outer("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low <> high").select("half")
-    paired = halves.join(shared, "half").select("key", "first", "first.*").distinct()
-    texts = stored(lines.join(paired, ["id", "line_no"]).withColumn("words", _words("line")).filter(key == F.col("key"))
-                   .select("key", "first", "words").dropDuplicates(["key"]), "paired-lines")
+    halves = distinct.select("key", "first", F.explode_outer("halves").alias("half")).dropna(subset="half")
+    shared = halves.groupBy("half").count().filter("count > 1").select("half")
+    paired = stored(halves.join(shared, "half").select("key", "first", "first.*").distinct(), "paired-places")
+    texts = stored(lines.join(broadcast_if_small(paired), ["id", "line_no"]).filter(key == F.col("key"))
+                   .select("key", "first", "line", size.alias("size")).dropDuplicates(["key"]), "paired-lines")
     near = _earliest_neighbours(texts)
 
     best = F.least("first", F.coalesce("near", "first"))
@@ -85,31 +83,32 @@ def near_duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def _earliest_neighbours(texts: DataFrame) -> DataFrame:
-    """The earliest line one word apart from each, as (key, near), from (key, first, words)."""
-    line = F.struct("first", "key")
-    # The hash of two lists, one after the other, is that of the list they make together.
-    words, size = F.col("words"), F.size("words")
-    rests = F.transform(F.sequence(F.lit(0), size), lambda gap: F.xxhash64(
-        F.slice(words, 1, F.greatest(gap - 1, F.lit(0))), F.slice(words, gap + 1, size)))
-    left_out = texts.select(line.alias("line"), F.posexplode_outer(rests).alias("gap", "rest"))
+    """The earliest line one word apart from each, as (key, near), from (key, first, line, size)."""
+    gaps = texts.select("*", F.explode_outer(F.sequence(F.lit(0), "size")).alias("gap"))
+    left_out = gaps.select(F.struct("first", "key", "gap").alias("line"), F.xxhash64(_rest("line", "size", "gap")).alias("rest"))
     # Lines with a word replaced meet where that word was. A line with a word more meets
     # the whole shorter line, whose gap is 0.
     def key(role: str, *parts: str) -> Column:
         return F.struct(F.lit(role).alias("role"), F.xxhash64(*parts).alias("variant"))
 
-    keys = F.when(F.col("gap") == 0, F.array(key("whole", "rest"))).otherwise(F.array(key("longer", "rest"), key("replaced", "rest", "gap")))
+    keys = F.when(F.col("line.gap") == 0, F.array(key("whole", "rest"))).otherwise(
+        F.array(key("longer", "rest"), key("replaced", "rest", "line.gap")))
     variants = left_out.select("line", F.explode_outer(keys).alias("at")).select("line", "at.*")
     role = F.col("role")
     met = variants.groupBy("variant").agg(
         F.min("line").alias("low"), F.max("line").alias("high"), F.min(F.when(role == "whole", F.col("line"))).alias("whole"),
         F.min(F.when(role == "longer", F.col("line"))).alias("longer"), F.min(F.when(role == "replaced", F.col("line"))).alias("replaced"),
-    ).filter("low <> high").drop("low", "high")
+    ).filter("low.key <> high.key").drop("low", "high")
     other = F.when(role == "whole", F.col("longer")).when(role == "longer", F.col("whole")).otherwise(F.col("replaced"))
-    pairs = (variants.join(met, "variant").select("line.key", other.alias("other")).filter("other.key <> key")
-             .select("key", F.col("other.first").alias("near"), F.col("other.key").alias("near_key")).distinct())
-    compared = pairs.join(texts.select("key", "words"), "key").join(
-        texts.select(F.col("key").alias("near_key"), F.col("words").alias("near_words")), "near_key")
-    return _one_word_apart(compared, "words", "near_words").groupBy("key").agg(F.min("near").alias("near"))
+    pairs = (variants.join(met, "variant").select("line.key", "line.gap", other.alias("other")).filter("other.key <> key")
+             .select("key", "gap", F.col("other.first").alias("near"), F.col("other.key").alias("near_key"), F.col("other.gap").alias("near_gap"))
+             .distinct())
+    others = texts.select(F.col("key").alias("near_key"), F.col("line").alias("near_line"), F.col("size").alias("near_size"))
+    # Two lines are one word apart if they are equal without the words at their gaps.
+    return (pairs.join(texts.select("key", "line", "size"), "key").join(others, "near_key")
+            .filter((F.col("gap") == F.col("near_gap")) | (F.least("gap", "near_gap") == 0))
+            .filter(_rest("line", "size", "gap") == _rest("near_line", "near_size", "near_gap"))
+            .groupBy("key").agg(F.min("near").alias("near")))
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:
