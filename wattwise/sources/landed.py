@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from wattwise.feeds import Feed
+from wattwise.sources.tables import data_files
 
 
 def feed_path(feed_dir: str, feed: Feed) -> str:
@@ -21,9 +22,30 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def scan_parquet_merged(spark: SparkSession, path: str) -> DataFrame:
+def scan_parquet_merged(spark: SparkSession, *paths: str) -> DataFrame:
     """Files with differing columns read as their union; a missing column reads NULL."""
-    return spark.read.option("mergeSchema", "true").parquet(path)
+    return spark.read.option("mergeSchema", "true").parquet(*paths)
+
+
+def files_by_fit(spark: SparkSession, path: str, table: StructType | None) -> tuple[list[str], list[str]]:
+    """The Parquet files of a feed whose column types fit, and those whose types do not.
+
+    A column has the type of the bronze table, else that of the first fitting file which
+    carries it; as feeds deliver text, the files with fewest other columns come first.
+    Reads each file's footer on its own, so use it only for a feed whose files are known
+    to disagree.
+    """
+    schemas = {file: scan_parquet(spark, file).schema for file, _ in data_files(spark, path)}
+    expected = {f.name: f.dataType for f in table or []}
+    fitting, misfits = [], []
+    for file in sorted(schemas, key=lambda file: sum(f.dataType != StringType() for f in schemas[file])):
+        types = {f.name: f.dataType for f in schemas[file]}
+        if all(expected.get(name, kind) == kind for name, kind in types.items()):
+            fitting.append(file)
+            expected |= types
+        else:
+            misfits.append(file)
+    return fitting, misfits
 
 
 def scan_feed(spark: SparkSession, feed_dir: str, feed: Feed) -> DataFrame:
