@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_rows_equal, data_root, duck, duck_rows, spark_rows
 from wattwise.feeds import TARIFF
-from wattwise.operators import history
+from wattwise.operators import history, upkeep
+from wattwise.operators.asof import as_of_join
 from wattwise.plans import history as jobs
 from wattwise.plans import reference_sql as sql
 from wattwise.plans.common import cleaned
-from wattwise.sources.tables import data_files
+from wattwise.sources.tables import committed_version, data_files
 
 CASES = [
     (jobs.snapshot_history, sql.SNAPSHOT_HISTORY_SQL, True),
@@ -45,7 +46,7 @@ def test_unknown_versions_and_times_are_errors(spark, sf0001):
 
 def test_compaction_writes_at_most_n_files(spark, sf001, tmp_dir):
     df = jobs.compact_meter_files(spark, sf001, n_files=3, work_dir=tmp_dir)
-    files = data_files(spark, f"{tmp_dir}/bronze/bronze_energy_compacted")
+    files = data_files(spark, f"{tmp_dir}/bronze/bronze_energy")
     assert 1 <= len(files) <= 3
     sizes = [s for _, s in files]
     assert max(sizes) < 1.5 * min(sizes)
@@ -55,7 +56,7 @@ def test_compaction_writes_at_most_n_files(spark, sf001, tmp_dir):
 def test_clustered_files_hold_disjoint_sorted_household_ranges(spark, sf001, tmp_dir):
     jobs.cluster_by_household(spark, sf001, n_files=6, work_dir=tmp_dir)
     ranges = []
-    for path, _ in data_files(spark, f"{tmp_dir}/bronze/bronze_energy_clustered"):
+    for path, _ in data_files(spark, f"{tmp_dir}/bronze/bronze_energy"):
         ids = pq.read_table(path.replace("file:", ""), columns=["household_id"]).column(0).to_pylist()
         non_null = [i for i in ids if i is not None]
         assert ids == sorted(ids, key=lambda v: (v is not None, v or ""))
@@ -66,6 +67,40 @@ def test_clustered_files_hold_disjoint_sorted_household_ranges(spark, sf001, tmp
         assert hi1 <= lo2
 
 
+def test_a_stopped_rewrite_leaves_the_table_as_it_was(spark, tmp_dir):
+    rows, table = spark.range(10).repartition(5), f"{tmp_dir}/table"
+    jobs.rewrite_table(spark, table, lambda df, dest: upkeep.compact_files(df, dest, 2), rows)
+    whole = committed_version(spark, table, "rows")
+
+    def stop(df, dest):
+        broken = df.withColumn("id", F.when(F.col("id") == 7, F.raise_error(F.lit("stopped"))).otherwise(F.col("id")))
+        upkeep.compact_files(broken, dest, 1)
+
+    with pytest.raises(Exception, match="stopped"):
+        jobs.rewrite_table(spark, table, stop, rows)
+    assert committed_version(spark, table, "rows") == whole
+    # The next rewrite starts from the table, not from the landed rows.
+    got = jobs.rewrite_table(spark, table, lambda df, dest: upkeep.compact_files(df, dest, 1), rows.limit(0))
+    assert sorted(r.id for r in got.collect()) == list(range(10))
+    assert committed_version(spark, table, "rows")[0] == 2
+
+
+def test_clustering_keeps_null_households_in_one_file(spark, tmp_dir):
+    rows = spark.range(4000).select(F.when(F.col("id") % 2 == 0, F.concat(F.lit("h"), F.col("id") % 7)).alias("k"), "id")
+    upkeep.cluster_by_key(rows, f"{tmp_dir}/t", "k", 12, ["id"])
+    with_nulls = spark.read.parquet(f"{tmp_dir}/t").filter("k IS NULL").select(F.input_file_name()).distinct().count()
+    assert (with_nulls, spark.read.parquet(f"{tmp_dir}/t").count()) == (1, 4000)
+
+
+def test_events_after_the_last_record_take_the_open_one(spark):
+    # Rates made up for the test: one changes in January, and nothing lands afterwards.
+    day = lambda y, m, d: dt.datetime(y, m, d)
+    records = spark.createDataFrame([("h", day(2024, 1, 5), 1.0), ("h", day(2024, 1, 20), 2.0)], "k string, landed timestamp, rate double")
+    events = spark.createDataFrame([("h", day(2023, 12, 1)), ("h", day(2024, 1, 6)), ("h", day(2025, 7, 1)), ("h", None), ("x", day(2024, 1, 6))], "k string, at timestamp")
+    got = {(r.k, r.at): r.rate for r in as_of_join(events, records, "k", "at", "landed", "rate").collect()}
+    assert got == {("h", day(2023, 12, 1)): None, ("h", day(2024, 1, 6)): 1.0, ("h", day(2025, 7, 1)): 2.0, ("h", None): None, ("x", day(2024, 1, 6)): None}
+
+
 def test_merge_resumes_and_reapplies_nothing(spark, sf001, tmp_dir):
     tariff = cleaned(spark, sf001, TARIFF)
     table = f"{tmp_dir}/tariff_current"

@@ -6,6 +6,7 @@ to the intervals on household and a month bucket (an interval is listed under ev
 month it overlaps), then filtered to the interval holding the reading time. Each
 reading meets only the few intervals of its own household and month, and the equi-key
 includes time, so a household with very many readings is spread over many join keys.
+Readings later than the month of the last landing are looked up under that month.
 """
 
 from __future__ import annotations
@@ -31,17 +32,18 @@ def validity_intervals(records: DataFrame, key: str, time_col: str, value: str)
 
 
 def as_of_join(events: DataFrame, records: DataFrame, key: str, event_time: str, record_time: str,
-               value: str, last_month: int) -> DataFrame:
+               value: str) -> DataFrame:
     """Every event with the `value` of its key's record in force at `event_time` (NULL if none).
 
-    `last_month` (year * 12 + month - 1) bounds open intervals: it must be at least the
-    month of the latest event, so no event is left without its interval.
+    Reads the events once. The month of the last record, after which nothing changes, is
+    taken from the records, the smaller side.
     """
+    last_month = records.agg(F.max(_month(F.col(record_time)))).first()[0] or 0
     iv = validity_intervals(records, key, record_time, value)
     first_m = _month(F.col("valid_from"))
     last_m = F.coalesce(_month(F.col("valid_to") - F.expr("INTERVAL 1 MICROSECOND")), F.lit(last_month))
     buckets = iv.withColumn("__m", F.explode(F.sequence(first_m, F.greatest(first_m, last_m))))
-    ev = events.withColumn("__m", _month(F.col(event_time)))
+    ev = events.withColumn("__m", F.when(F.col(event_time).isNotNull(), F.least(_month(F.col(event_time)), F.lit(last_month))))
     cond = [
         ev[key] == buckets[key], ev["__m"] == buckets["__m"],
         ev[event_time] >= buckets["valid_from"],

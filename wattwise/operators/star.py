@@ -129,10 +129,14 @@ def fact_key_duplicates(energy: DataFrame, weather: DataFrame, grid: DataFrame,
 
 
 def fact_null_rows(energy: DataFrame, weather: DataFrame, grid: DataFrame, tariff: DataFrame, device: DataFrame, cols: list[str]) -> DataFrame:
-    """Per fact column taken from the readings: how many fact rows hold NULL there."""
-    withm = _with_multiplicity(energy, weather, grid, tariff, device)
+    """Per fact column taken from the readings: how many fact rows hold NULL there.
+
+    Readings are reduced to one row per household before they meet the other tables.
+    """
+    nulls = energy.groupBy("household_id").agg(*[F.count_if(F.col(c).isNull()).alias(f"nulls_{c}") for c in cols])
+    withm = _with_multiplicity(nulls, weather, grid, tariff, device)
     return withm.agg(*[
-        F.coalesce(F.sum(F.when(F.col(c).isNull(), F.col("fact_rows_per_reading"))), F.lit(0)).cast("bigint").alias(c)
+        F.coalesce(F.sum(F.col(f"nulls_{c}") * F.col("fact_rows_per_reading")), F.lit(0)).cast("bigint").alias(c)
         for c in cols
     ])
 

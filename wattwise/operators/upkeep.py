@@ -1,6 +1,6 @@
 """Table upkeep: rewrite a table into fewer, larger files, or cluster it by a key.
 
-Both write to a new place; the caller swaps the new folder in only after a full write.
+Both write to a new place, which readers of the table see only after a full write.
 """
 
 from __future__ import annotations
@@ -24,9 +24,10 @@ def cluster_by_key(df: DataFrame, dest: str, key: str, n_files: int | None = Non
     Range partitioning samples the key to cut the table into ranges: `n_files` of them, or
     as many as the session's shuffles have, joined where they would be small. The
     tiebreak columns let the range boundaries fall inside one very large key, so a key
-    holding a large share of the rows spans consecutive files instead of filling one;
-    NULL keys sort first. Parquet min/max statistics then let readers skip files.
+    holding a large share of the rows spans consecutive files instead of filling one.
+    NULL keys sort first and have no tiebreak, so that one file holds them all. Parquet
+    min/max statistics then let readers skip files.
     """
-    order = [F.col(key).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in (tiebreak or [])]
+    order = [F.col(key).asc_nulls_first()] + [F.when(F.col(key).isNotNull(), F.col(c)).asc_nulls_first() for c in (tiebreak or [])]
     ranges = df.repartitionByRange(n_files, *order) if n_files else df.repartitionByRange(*order)
     ranges.sortWithinPartitions(*order).write.mode("overwrite").parquet(dest)

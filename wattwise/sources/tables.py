@@ -39,18 +39,19 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def committed_version(spark: SparkSession, path: str) -> tuple[int, str | None]:
+def committed_version(spark: SparkSession, path: str, last_written: str = "applied") -> tuple[int, str | None]:
     """Number and folder of a versioned table's latest complete version; (0, None) if none.
 
     A version holds the table's rows and, written last, the list of files applied to it.
     The success marker of that list commits both, so no reader sees one without the other.
+    Tables that keep no such list are committed by the marker of their "rows".
     """
     fs, p, jvm = _jvm_fs(spark, path)
     latest = (0, None)
     for status in fs.listStatus(p) if fs.exists(p) else []:
         folder = status.getPath()
         number = re.fullmatch(r"version-(\d+)-\w+", folder.getName())
-        if number and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder.toString()}/applied/_SUCCESS")):
+        if number and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder.toString()}/{last_written}/_SUCCESS")):
             latest = max(latest, (int(number[1]), folder.toString()))
     return latest
 
