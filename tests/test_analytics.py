@@ -89,3 +89,21 @@ def test_forecast_beats_last_value_on_held_out_weeks(spark, sf001):
     last = daily.filter(F.col("day") == F.lit(cutoff)).select(F.col("region_name").alias("r"), F.col("usage").alias("last"))
     naive = actual.join(last, actual.region_name.eqNullSafe(last.r)).agg(F.avg(F.abs(F.col("usage") - F.col("last")))).first()[0]
     assert err is not None and err <= naive * 1.5
+
+
+def test_forecast_learns_from_all_history_and_weather(spark):
+    """Demand follows the temperature, which turns after the last reading."""
+    start, days = dt.date(2023, 1, 1), 900
+    warmth = lambda i: 12 - 10 * math.cos(2 * math.pi * i / 365.25)
+    at = lambda i: dt.datetime.combine(start + dt.timedelta(days=i), dt.time(12))
+    level = lambda i: 200 + 0.05 * i - 4 * warmth(i)
+    energy = spark.createDataFrame(
+        [("North Side" if i % 2 else "NORTH SIDE ", at(i), level(i)) for i in range(days)],
+        "region_name string, timestamp timestamp, energy_usage_kwh double")
+    weather = spark.createDataFrame(
+        [("north side", at(i), warmth(i)) for i in range(days)], "weather_region string, timestamp timestamp, temperature_celsius double")
+    out = analytics.energy_demand_forecast(energy, weather=weather).collect()
+    assert len(out) == 28 and {r["history_days_used"] for r in out} == {days}
+    for r in out:
+        want = level((r["forecast_date"] - start).days)
+        assert abs(r["forecast_usage_kwh"] - want) <= 0.03 * want
