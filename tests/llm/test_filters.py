@@ -55,6 +55,30 @@ def test_url_rules_and_aliases(spark):
     }
 
 
+def test_rules_judge_link_targets_that_are_not_pages(spark):
+    """The pages and their links are made up for the test."""
+    page = '<link rel="canonical" href="{}">'
+    rows = [
+        (1, "https://a.com/x", page.format("https://m.Example.com/de/1"), "block"), (2, "https://a.com/x#top", None, "block"),
+        (3, "https://example.com/x", page.format("/de/y"), "block"), (4, "https://example.com/en/a", page.format("../de/"), "block"),
+        (5, "http://b.com", '<meta http-equiv="refresh" content="0; url=//spam.example.org.net/">', "block"),
+        (6, "https://example.com/en/b", page.format("c?u=http://spam.net/"), "allow"), (7, "https://c.com/", page.format("mailto:x@spam.net"), "allow"),
+        (8, "no scheme", page.format("/de/?u=http://spam.net/"), "allow"), (9, "https://d.com/1", page.format("https://www.example.net/en/"), "allow"),
+    ]
+    rules = spark.createDataFrame(list(urls.RULES), "rule_host string, rule_path string, ruling string")
+    got = urls.judge_urls(spark.createDataFrame([r[:3] for r in rows], "page_id long, url string, html string"), rules).collect()
+    assert {r.page_id: r.verdict for r in got} == {r[0]: r[3] for r in rows}
+
+
+@pytest.mark.parametrize("link,full", [
+    ("/de/x", "https://a.com/de/x"), ("//b.net/", "https://b.net/"), ("c", "https://a.com/p/c"), ("../c?d=/../e", "https://a.com/c?d=/../e"),
+    ("./", "https://a.com/p/"), ("..", "https://a.com/"), ("../../../c/./d", "https://a.com/c/d"), ("?r", "https://a.com/p/q?r"), ("http://b.net/x", "http://b.net/x"),
+])
+def test_links_are_resolved_against_their_page(spark, link, full):
+    row = spark.createDataFrame([(link, "https://a.com/p/q?s#t")], "link string, page string")
+    assert row.select(urls.resolved_link(F.col("link"), F.col("page"))).first()[0] == full
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(2)
     rows = [(i, rng.choice(["a", "a", "a", "b", "é", None]), rng.choice([0, 1, 5, 40, 300, None])) for i in range(3000)]

@@ -44,6 +44,30 @@ def declared_links(html: Column) -> Column:
     return F.transform(named, lambda tag: F.regexp_extract(tag, r"(?i)(?:href\s*=\s*[\"']?|url\s*=\s*[\"']?)([^\"'>\s]+)", 1))
 
 
+def _without_dots(path: Column) -> Column:
+    """A path with its . and .. steps taken."""
+    taken = F.aggregate(
+        F.split(F.regexp_replace(path, r"(?<=/)[.]{1,2}$", "$0/"), "/"), F.array().cast("array<string>"),
+        lambda done, step: F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))).when(step == ".", done)
+        .otherwise(F.concat(done, F.array(step))))
+    return F.concat(F.lit("/"), F.regexp_replace(F.array_join(taken, "/"), "^/+", ""))
+
+
+def resolved_link(link: Column, page: Column) -> Column:
+    """The full address of a link on a page, which may leave out the scheme, host or folder."""
+    root = F.nullif(F.regexp_extract(page, r"(?s)^(.*?://[^/?#]*)", 1), F.lit(""))
+    path = url_path(page)
+    folder = F.concat(root, F.regexp_replace(path, "[^/]*$", ""), F.when(path == "", "/").otherwise(""))
+    full = (F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), link)
+            .when(F.startswith(link, F.lit("//")), F.concat(F.regexp_extract(root, "(?s)^(.*?:)//", 1), link))
+            .when(F.startswith(link, F.lit("/")), F.concat(root, link))
+            .when(link.rlike("^[?#]"), F.concat(root, path, link))
+            .otherwise(F.concat(folder, link)))
+    rest = F.regexp_extract(full, r"(?s)^[^?#]*(.*)$", 1)
+    dotted = url_path(full).rlike(r"/[.]{1,2}(?:/|$)")
+    return F.when(dotted, F.concat(F.regexp_extract(full, r"(?s)^(.*?://[^/?#]*)", 1), _without_dots(url_path(full)), rest)).otherwise(full)
+
+
 def match_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """The longest rule that fits each (host, path), as (host, path, rule, ruling).
 
@@ -71,20 +95,27 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     Every input row gives one row; repeated rows get equal answers.
 
     Edges run from each address to the canonical form that the site redirects to and to
-    the targets declared in its HTML.
+    the targets declared in its HTML. The rules judge those targets too, whether or not
+    they are pages of their own.
     """
     url, home = F.col("url"), F.col("home")
-    known = stored(pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), declared_links(F.col(html_col)).alias("targets"))
+    target = lambda link: F.struct(canonical_url(link).alias("home"), url_host(link).alias("host"), url_path(link).alias("path"))
+    links = F.transform(declared_links(F.col(html_col)), lambda link: resolved_link(link, F.col(url_col)))
+    known = stored(pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), links.alias("targets"))
                    .select("id", "url", url_host(url).alias("host"), url_path(url).alias("path"), canonical_url(url).alias("home"),
-                           F.filter(F.transform("targets", canonical_url), lambda x: x.isNotNull()).alias("targets")), "pages")
+                           F.filter(F.transform("targets", target), lambda x: x["home"].isNotNull()).alias("targets")), "pages")
     found = match_rules(known, rules)
     judged = known.join(found, ["host", "path"], "left")
-    edges = known.select(url, home).union(known.select("home", F.explode_outer("targets")))
+    edges = known.select(url, home).union(known.select("home", F.explode_outer("targets.home")))
     groups = stored(connected_components(edges).withColumnRenamed("component", "alias_of"), "aliases")
-    member = judged.join(groups, url == groups["node"], "left").select("id", "host", "path", "rule", "ruling", F.coalesce("alias_of", "home").alias("alias_of"))
+    member = judged.join(groups, url == groups["node"], "left").select(
+        "id", "host", "path", "rule", "ruling", F.coalesce("alias_of", "home").alias("alias_of"), "targets")
     member = stored(member, "judged")
+    # A target is in the same group as the page that names it.
+    named = member.filter(F.size("targets") > 0).select("alias_of", F.explode_outer("targets").alias("to")).select("alias_of", "to.host", "to.path").distinct()
+    rulings = member.select("alias_of", "ruling").union(named.join(match_rules(named, rules), ["host", "path"]).select("alias_of", "ruling"))
     # "allow" sorts before "block", so the smallest ruling of a group lets an allow win.
-    inherited = member.filter("ruling IS NOT NULL").groupBy("alias_of").agg(F.min("ruling").alias("inherited"))
+    inherited = rulings.filter("ruling IS NOT NULL").groupBy("alias_of").agg(F.min("ruling").alias("inherited"))
     return member.join(inherited, "alias_of", "left").select(
         F.col("id").alias(id_col), "host", "path", "rule", F.coalesce("ruling", "inherited", F.lit("allow")).alias("verdict"), "alias_of")
 
