@@ -136,6 +136,12 @@ def test_near_duplicate_lines(frame):
     assert {(r[0], r[1]): tuple(r[2:]) for r in near_duplicate_lines(frame(rows)).collect()} == want
 
 
+def test_lines_of_documents_without_an_id_have_near_copies(frame):
+    rows = [(None, "one two three four five"), (None, "other words stand here alone"), (1, "one two three four five"), (2, "one two three four six")]
+    got = {r.doc_id: (r.kept, r.first_id) for r in near_duplicate_lines(frame(rows)).filter("doc_id > 0").collect()}
+    assert got == {1: (False, None), 2: (False, None)}
+
+
 @pytest.mark.parametrize("run", [exact_duplicates, near_duplicates, repeated_passages, near_duplicate_lines])
 def test_empty_tables_and_repeated_rows(frame, run):
     assert run(frame([])).count() == 0

@@ -70,8 +70,10 @@ def near_duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     halves = distinct.select("key", "first", F.explode_outer("halves").alias("half")).dropna(subset="half")
     shared = halves.groupBy("half").count().filter("count > 1").select("half")
     paired = stored(halves.join(shared, "half").select("key", "first", "first.*").distinct(), "paired-places")
-    texts = stored(lines.join(broadcast_if_small(paired), ["id", "line_no"]).filter(key == F.col("key"))
-                   .select("key", "first", "line", size.alias("size")).dropDuplicates(["key"]), "paired-lines")
+    # Documents without an id share their places, so the line's key has to fit as well.
+    places = broadcast_if_small(paired.select("key", "first", F.col("id").alias("at_id"), F.col("line_no").alias("at_line")))
+    at_place = (key == F.col("key")) & (F.col("line_no") == F.col("at_line")) & F.col("id").eqNullSafe(F.col("at_id"))
+    texts = stored(lines.join(places, at_place).select("key", "first", "line", size.alias("size")).dropDuplicates(["key"]), "paired-lines")
     near = _earliest_neighbours(texts)
 
     best = F.least("first", F.coalesce("near", "first"))
