@@ -120,8 +120,12 @@ def test_near_duplicate_lines(frame):
     places = [((i, n), line.split()) for i, t in rows for n, line in enumerate((t or "").split("\n")) if line.split()]
 
     def near(a, b):
-        if a == b:
+        if "".join(a) == "".join(b):
             return True
+        if (len(a) < 5) != (len(b) < 5):
+            return False
+        if len(a) < 5:
+            a, b = list(" ".join(a)), list(" ".join(b))
         if min(len(a), len(b)) < 5 or abs(len(a) - len(b)) > 1:
             return False
         if len(a) == len(b):
@@ -136,6 +140,16 @@ def test_near_duplicate_lines(frame):
     assert {(r[0], r[1]): tuple(r[2:]) for r in near_duplicate_lines(frame(rows)).collect()} == want
 
 
+@pytest.mark.parametrize("a,b,near", [
+    ("Copyright 2023 Acme Inc", "Copyright 2024 Acme Inc", True), ("版权所有不得转载", "版权所有不得转载。", True), ("版权所有不得转载", "版权没有不得转", False),
+    ("all rights are reserved by us", "all rightsare reserved by us", True), ("read more", "readmore", True), ("a b c d e", "a b c de", True),
+    ("abcde", "a b c d f", False), ("yes", "yet", False), ("Copyright 2023 Acme Inc", "Copyright 2034 Acme Inc", False),
+])
+def test_short_and_unspaced_lines(frame, a, b, near):
+    got = {r.doc_id: r.first_id for r in near_duplicate_lines(frame([(1, a), (2, b)])).collect()}
+    assert got == {1: 1, 2: 1 if near else 2}
+
+
 def test_lines_of_documents_without_an_id_have_near_copies(frame):
     rows = [(None, "one two three four five"), (None, "other words stand here alone"), (1, "one two three four five"), (2, "one two three four six")]
     got = {r.doc_id: (r.kept, r.first_id) for r in near_duplicate_lines(frame(rows)).filter("doc_id > 0").collect()}

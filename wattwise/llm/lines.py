@@ -1,14 +1,17 @@
-"""Near-duplicate lines: lines that become equal when one word is left out."""
+"""Near-duplicate lines: lines one word apart, or one character apart if they have few words."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattwise.llm.common import broadcast_if_small, stored, table
 
-#: Lines with fewer words have to be equal to count as repeats.
+#: Lines with fewer words are compared by characters, and those with fewer characters have
+#: to be equal but for their spaces.
 MIN_WORDS = 5
+#: Marks a character that stands as a word of its own; lines do not hold it.
+MARK = "\x0B"
 
 
 def _lines(text: str) -> Column:
@@ -17,6 +20,21 @@ def _lines(text: str) -> Column:
     return F.transform(F.split(spaced, "\n"), lambda line: F.trim(line))
 
 
+def _units(lines: DataFrame) -> DataFrame:
+    """Lines with their `size` in words; the characters of a line with few words are its words."""
+    words = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1
+    apart = F.rtrim(F.regexp_replace(F.translate("line", " ", "\f"), "(?s)(.)", f"$1{MARK} "))
+    return lines.withColumn("words", words).withColumns({
+        "line": F.when(F.col("words") < MIN_WORDS, apart).otherwise(F.col("line")),
+        "size": F.when(F.col("words") < MIN_WORDS, F.char_length("line")).otherwise(F.col("words")),
+    }).drop("words")
+
+
+def _unspaced(line: str) -> Column:
+    """The characters of a line from `_units`, without any spaces."""
+    return F.translate(line, f" \f{MARK}", "")
+
+
 def _words(line: Column, count: Column) -> Column:
     """The first words of a line, or the last ones if `count` is negative."""
     return F.call_function("substring_index", line, F.lit(" "), count.cast("int"))
@@ -46,24 +64,26 @@ def near_duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """Which lines repeat an earlier one, as (id, line_no, kept, first_id, first_line).
 
     One row for each line that has a word. A line is dropped if an earlier line of the
-    corpus (by id, then line number from 0) is equal or differs by one word that is
-    added, left out or replaced; the earliest such line is named. Every line is judged
+    corpus (by id, then line number from 0) is equal, differs only in its spaces or differs
+    by one word that is added, left out or replaced; the earliest such line is named. Lines
+    of less than `MIN_WORDS` words, as in scripts without spaces, may differ by one character
+    instead if both have at least as many characters. Every line is judged
     against the corpus as it came, not against what is kept. Null and empty texts and
     blank lines give no rows. Rows that share an id share their lines' places, and
     of lines in the same place none is earlier. Other columns are ignored.
 
-    Equal lines are merged first. Lines that share neither half with another line have no
-    neighbour and need no variants. The others emit themselves and each variant with one
+    Equal lines are merged first. Lines that share neither half nor all characters but
+    spaces with another line have no neighbour and need no variants. The others emit themselves and each variant with one
     word left out as hashed keys. Lines that meet in a key are linked to its earliest line
     instead of to each other, so a common pattern costs no more than its lines. The words
     of linked lines are then compared.
     """
     lines = docs.select(F.col(id_col).alias("id"), F.posexplode_outer(_lines(text_col)).alias("line_no", "line"))
     key = F.unhex(F.md5(F.col("line").cast("binary")))
-    size = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1
+    halves = F.when(F.col("size") >= MIN_WORDS, _halves(F.col("line"), F.col("size"))).otherwise(F.array().cast("array<bigint>"))
     seen = stored(
-        lines.filter("line <> ''").select("id", "line_no", "line", size.alias("size"))
-        .select("id", "line_no", key.alias("key"), F.when(F.col("size") >= MIN_WORDS, _halves(F.col("line"), F.col("size"))).alias("halves")), "lines")
+        _units(lines.filter("line <> ''").select("id", "line_no", "line", key.alias("key")))
+        .select("id", "line_no", "key", F.concat(halves, F.array(F.xxhash64(_unspaced("line")))).alias("halves")), "lines")
     distinct = stored(seen.groupBy("key").agg(
         F.min(F.struct("id", "line_no")).alias("first"), F.first("halves").alias("halves")), "distinct-lines")
 
@@ -73,8 +93,10 @@ def near_duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     # Documents without an id share their places, so the line's key has to fit as well.
     places = broadcast_if_small(paired.select("key", "first", F.col("id").alias("at_id"), F.col("line_no").alias("at_line")))
     at_place = (key == F.col("key")) & (F.col("line_no") == F.col("at_line")) & F.col("id").eqNullSafe(F.col("at_id"))
-    texts = stored(lines.join(places, at_place).select("key", "first", "line", size.alias("size")).dropDuplicates(["key"]), "paired-lines")
-    near = _earliest_neighbours(texts)
+    texts = stored(lines.join(places, at_place).select("key", "first", "line").dropDuplicates(["key"]).transform(_units), "paired-lines")
+    alike = Window.partitionBy(F.md5(_unspaced("line").cast("binary")))
+    near = (texts.select("key", "first", F.min("first").over(alike).alias("near")).filter("near <> first").select("key", "near")
+            .union(_earliest_neighbours(texts.filter(F.col("size") >= MIN_WORDS))).groupBy("key").agg(F.min("near").alias("near")))
 
     best = F.least("first", F.coalesce("near", "first"))
     verdicts = distinct.join(near, "key", "left").select("key", best.alias("best"))
