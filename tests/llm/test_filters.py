@@ -36,6 +36,16 @@ def test_benchmark_items_are_found_and_clean_texts_left_alone(spark, frame):
     assert contamination.find_items(frame([]), bench).count() == 0
 
 
+def test_edited_passages_are_found_down_to_the_least_similarity(spark, frame):
+    """Each document replaces the last 6 of 60 words: 50 of 62 shingles are shared."""
+    rng = random.Random(3)
+    items = [[f"w{rng.getrandbits(40)}" for _ in range(60)] for _ in range(1000)]
+    bench = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(items)], "item_id long, text string")
+    docs = frame([(i, " ".join([*words[:-6], *(f"new{i}x{n}" for n in range(6))])) for i, words in enumerate(items)])
+    found = contamination.find_items(docs, bench).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(1000)}
+
+
 def test_url_rules_and_aliases(spark):
     page = '<html><link rel="canonical" href="{}"></html>'
     rows = [

@@ -13,8 +13,8 @@ from wattwise.llm.common import broadcast_if_small, stored, table
 SHINGLE = 5
 SIMILARITY = 0.8
 #: Fingerprints that differ in at most this many bits are compared in full. Of 8 blocks of
-#: 8 bits one then differs in a single bit at most.
-RADIUS = 15
+#: 8 bits one then differs in two bits at most.
+RADIUS = 23
 #: Bits of one of the three counters in a long, and the bit that tells a majority. Items
 #: may so have up to 2**MAJORITY shingles.
 LANE_BITS, MAJORITY = 22, 18
@@ -55,8 +55,8 @@ def _blocks(fp: Column) -> Column:
 
 
 def _first_near_block(differing: Column) -> Column:
-    """The first block with at most one differing bit."""
-    near = [F.when(F.bit_count(F.shiftrightunsigned(differing, 8 * b).bitwiseAND(F.lit(255))) <= 1, b) for b in range(8)]
+    """The first block with at most two differing bits."""
+    near = [F.when(F.bit_count(F.shiftrightunsigned(differing, 8 * b).bitwiseAND(F.lit(255))) <= 2, b) for b in range(8)]
     return F.coalesce(*near)
 
 
@@ -99,7 +99,7 @@ def find_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_i
                    start(w).alias("start"), n(w).alias("n"), F.slice("hashes", start(w) + 1, runs(n(w))).alias("hashes")))).alias("w"))
                .select("doc", "w.*").withColumn("fp", simhash(F.col("hashes"))))
 
-    nearby = F.array(F.lit(0), *[F.lit(1 << b) for b in range(8)])
+    nearby = F.array(F.lit(0), *[F.lit(1 << a | 1 << b) for a in range(8) for b in range(a + 1)])
     index = broadcast_if_small(stored(
         known.select("item", "n", "item_fp", F.explode_outer(_blocks(F.col("item_fp"))).alias("block"))
         .select("item", "n", "item_fp", F.explode_outer(nearby).alias("flip"), "block")
