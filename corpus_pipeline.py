@@ -24,8 +24,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near duplicates."""
-    named = with_key(docs)
+    """Keep one document, that with the smallest id, of each group of near duplicates.
+
+    Rows that share an id but not their text are documents of their own.
+    """
+    named = with_key(docs).withColumn("_key", F.struct("_key", F.xxhash64("text").alias("text")))
     groups = simhash.near_duplicates(named, "_key")
     kept = groups.filter(F.col("_key") == F.col("component_id")).select("_key").distinct()
     return named.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)

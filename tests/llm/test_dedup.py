@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from corpus_pipeline import drop_near_duplicates
 from wattwise.llm.components import connected_components
 from wattwise.llm.exact import exact_duplicates
 from wattwise.llm.lines import near_duplicate_lines
@@ -73,6 +74,12 @@ def test_near_duplicates(frame):
     assert len(set(component.values())) < len(rows) - 20
 
 
+def test_different_texts_under_one_id_are_both_kept(spark, frame):
+    a, b = (" ".join(f"{w}{i}" for i in range(40)) for w in ("red", "blue"))
+    kept = drop_near_duplicates(spark, frame([(1, a), (1, b), (1, a), (2, b), (None, None)]), "").collect()
+    assert sorted((r.doc_id, r.text) for r in kept if r.text) == [(1, b), (1, a)]
+
+
 def test_crowded_fingerprints_keep_every_link(spark):
     from wattwise.llm import simhash as sh
 
