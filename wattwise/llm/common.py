@@ -6,6 +6,12 @@ filter on the list's size below the steps that make the list, and so makes it tw
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -57,3 +63,19 @@ def first_by_hash(rows: DataFrame, group: str, n: int) -> DataFrame:
 def with_key(docs: DataFrame) -> DataFrame:
     """Documents with a column `_key` that names each one: its doc_id, or else its text's hash."""
     return docs.withColumn("_key", F.coalesce("doc_id", F.xxhash64("text", F.lit("no id"))))
+
+
+def runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """The rows of sorted batches, one table for each value of `key` (which has no nulls)."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = batch.column(key)
+        cuts = np.flatnonzero(pc.not_equal(keys[1:], keys[:-1]).to_numpy(zero_copy_only=False)) + 1 if batch.num_rows else []
+        for start, end in pairwise([0, *(int(c) for c in cuts), batch.num_rows]):
+            if held and end > start and held[-1].column(key)[-1] != keys[start]:
+                yield pa.Table.from_batches(held)
+                held = []
+            if end > start:
+                held.append(batch.slice(start, end - start))
+    if held:
+        yield pa.Table.from_batches(held)
