@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -46,6 +48,60 @@ def test_edited_passages_are_found_down_to_the_least_similarity(spark, frame):
     assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(1000)}
 
 
+def best_window(doc: str, item: str) -> tuple[float, int] | None:
+    """Similarity and start of the most similar window, by trying all of them."""
+    words = lambda t: [w for w in re.split(r"[\W_]+", t.lower()) if w]
+    runs = lambda ws: [" ".join(ws[i:i + 5]) for i in range(max(1, len(ws) - 4))] if ws else []
+    text, wanted = runs(words(doc)), Counter(runs(words(item)))
+    size = sum(wanted.values())
+    if not text or not size:
+        return None
+    scores = []
+    for start in range(max(1, len(text) - size + 1)):
+        window = Counter(text[start:start + size])
+        common = sum((window & wanted).values())
+        scores.append((common / (sum(window.values()) + size - common), -start))
+    score, start = max(scores)
+    return (score, -start) if score >= 0.8 else None
+
+
+def test_passages_match_a_search_of_all_windows(spark):
+    """Items and documents share phrases, repeat themselves and are shorter or longer than each other."""
+    rng = random.Random(8)
+    text = lambda n: rng.choices([f"w{i}" for i in range(80)], k=n)
+    phrase = "which of the following statements is true".split()
+    items = {i: text(rng.randint(0, 12)) + phrase * rng.randint(0, 2) + text(rng.randint(1, 90)) for i in range(15)} | {20: ["only", "this"], 21: phrase * 30}
+    docs = {}
+    for i in range(60):
+        body = items[i % 15].copy()
+        for _ in range(i % 4):
+            body[rng.choice((0, 1, -1, rng.randrange(len(body))))] = "edited"
+        docs[i] = (text(rng.randint(0, 30)) + phrase + body + text(rng.randint(0, 30))) if i % 3 else body[:-1 - i % 2] or ["x"]
+    docs |= {70: phrase * 60, 71: ["only", "this"], 72: phrase * 27}
+    join = lambda table, name: spark.createDataFrame([(i, " ".join(t)) for i, t in table.items()] * 2, f"{name} long, text string").repartition(3)
+    got = {(r.doc_id, r.item_id): (round(r.similarity, 9), r.start_word) for r in contamination.find_items(join(docs, "doc_id"), join(items, "item_id").distinct()).collect()}
+    want = {(d, i): (round(found[0], 9), found[1]) for d, doc in docs.items() for i, item in items.items() if (found := best_window(" ".join(doc), " ".join(item)))}
+    assert got == want and len(want) > 30
+
+
+def test_phrases_that_many_items_share_add_no_windows(spark):
+    """A long quiz page whose every line opens like the items."""
+    phrase = "which of the following is the best answer to this question"
+    items = spark.range(100).selectExpr("id AS item_id", f"concat('{phrase} ', array_join(transform(sequence(1, 20 + id), i -> concat('a', id, 'x', i)), ' ')) AS text")
+    page = " ".join(f"{phrase} p{i} q{i} r{i}" for i in range(2500))
+    started = time.monotonic()
+    assert contamination.find_items(spark.createDataFrame([(1, page)], "doc_id long, text string"), items).count() == 0
+    assert time.monotonic() - started < 60
+
+
+@pytest.mark.parametrize("n", [5, contamination.NARROW + 3])
+def test_fingerprints_of_short_and_very_long_texts(spark, n):
+    hashes = np.random.default_rng(2).integers(-2**63, 2**63, n)
+    hashes[: n // 2] |= 0b1011
+    got = spark.createDataFrame([(hashes.tolist(),)], "h array<long>").select(contamination.simhash(F.col("h"))).first()[0]
+    assert got % 2**64 == sum(1 << b for b in range(64) if 2 * int((hashes >> b & 1).sum()) > n)
+
+
 def test_url_rules_and_aliases(spark):
     page = '<html><link rel="canonical" href="{}"></html>'
     rows = [

@@ -15,9 +15,8 @@ SIMILARITY = 0.8
 #: Fingerprints that differ in at most this many bits are compared in full. Of 8 blocks of
 #: 8 bits one then differs in two bits at most.
 RADIUS = 23
-#: Bits of one of the three counters in a long, and the bit that tells a majority. Items
-#: may so have up to 2**MAJORITY shingles.
-LANE_BITS, MAJORITY = 22, 18
+#: Up to so many shingles are counted with three counters in a long; longer texts with two.
+NARROW = 1 << 18
 
 
 def plain_words(text: Column) -> Column:
@@ -32,21 +31,23 @@ def shingles(words: Column) -> Column:
         F.array().cast("array<bigint>"))
 
 
-def simhash(hashes: Column) -> Column:
-    """64 bits, each the majority of that bit over the hashes, repeats included.
-
-    Each of 22 sums counts three of the bits side by side.
-    """
-    lanes = sum(1 << i for i in range(0, 64, LANE_BITS))
+def _majorities(hashes: Column, width: int, majority: int) -> Column:
+    """Majority of each bit over up to 2**majority hashes, with counters of `width` bits side by side in a long."""
+    lanes = sum(1 << i for i in range(0, 64, width))
     half = F.floor(F.size(hashes) / 2)
 
     def bits(lane: int) -> Column:
         total = F.aggregate(hashes, F.lit(0).cast("long"), lambda s, h: s + F.shiftrightunsigned(h, lane).bitwiseAND(F.lit(lanes)))
         # A counter above half reaches the majority bit.
-        carried = total + (F.lit((1 << MAJORITY) - 1) - half) * F.lit(lanes)
-        return F.shiftleft(F.shiftrightunsigned(carried, MAJORITY).bitwiseAND(F.lit(lanes)), lane)
+        carried = total + (F.lit((1 << majority) - 1) - half) * F.lit(lanes)
+        return F.shiftleft(F.shiftrightunsigned(carried, majority).bitwiseAND(F.lit(lanes)), lane)
 
-    return reduce(lambda a, b: a.bitwiseOR(b), [bits(lane) for lane in range(LANE_BITS)])
+    return reduce(lambda a, b: a.bitwiseOR(b), [bits(lane) for lane in range(width)])
+
+
+def simhash(hashes: Column) -> Column:
+    """64 bits, each the majority of that bit over the hashes, repeats included."""
+    return F.when(F.size(hashes) <= NARROW, _majorities(hashes, 22, 18)).otherwise(_majorities(hashes, 32, 30))
 
 
 def _blocks(fp: Column) -> Column:
@@ -60,6 +61,30 @@ def _first_near_block(differing: Column) -> Column:
     return F.coalesce(*near)
 
 
+def _runs(words: Column) -> Column:
+    """Shingles of a text with so many words."""
+    return F.greatest(words - (SHINGLE - 1), F.lit(1))
+
+
+def _window_starts(at: Column, runs: Column, total: Column) -> Column:
+    """Where windows begin that hold enough shared shingles to be similar to an item of `runs` shingles.
+
+    `at` lists the places of shared shingles in a text of `total` shingles, ascending. A window of w
+    shingles that has similarity s with the item shares at least s / (1 + s) * (w + runs) of them.
+    """
+    wide = F.least(runs, total)
+    least = F.ceil((wide + runs) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6).cast("int")
+
+    def begun_by(k: Column) -> Column:
+        """Windows whose first shared shingle is the k-th and which reach the last one needed."""
+        low = F.greatest(F.when(k > 1, F.element_at(at, F.greatest(k - 1, F.lit(1))) + 1).otherwise(0), F.element_at(at, k + least - 1) - wide + 1)
+        high = F.least(F.element_at(at, k), total - wide)
+        return F.when(low <= high, F.sequence(low, high)).otherwise(F.array().cast("array<int>"))
+
+    enough = F.size(at) >= least
+    return F.when(enough, F.flatten(F.transform(F.sequence(F.lit(1), F.when(enough, F.size(at) - least + 1).otherwise(1)), begun_by)))
+
+
 def find_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_id: str = "item_id", text_col: str = "text") -> DataFrame:
     """Passages that repeat an item, as (doc_id, item_id, start_word, n_words, similarity).
 
@@ -67,37 +92,34 @@ def find_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_i
     item, the first one of equals. Similarity is the weighted Jaccard similarity of 5-word
     shingles, each weighted by how often it occurs; `SIMILARITY` or more counts. Null and
     empty texts, on either side, match nothing; items shorter than a shingle match where
-    a document consists of the same words. Rows that share an id count as one document.
-    Columns besides ids and texts are ignored.
+    a document consists of the same words. Rows that share an id count as one document;
+    rows without one are left out. Other columns are ignored.
 
-    A similar passage shares a shingle with its item, so only windows around shared
-    shingles are fingerprinted. Blocks of the fingerprints find all pairs within
-    `RADIUS` bits, and those are compared in full.
+    A similar passage shares 8 of 9 shingles with its item, so only windows in which so many
+    occur in items of that length are fingerprinted; phrases that many items share don't add
+    any. Blocks of the fingerprints find all pairs within `RADIUS` bits, and those are
+    compared in full.
     """
     known = stored(items.select(F.col(item_id).alias("item"), plain_words(F.col(text_col)).alias("words"))
                    .select("item", F.size("words").alias("n"), shingles(F.col("words")).alias("hashes")).filter("n > 0")
                    .withColumn("item_fp", simhash(F.col("hashes"))), "items")
     marks = broadcast_if_small(stored(
         known.select(F.explode_outer("hashes").alias("h"), "n").groupBy("h").agg(F.collect_set("n").alias("sizes")), "item-shingles"))
-    texts = docs.select(F.col(doc_id).alias("doc"), F.col(text_col).alias("text"))
-    hashed = lambda rows: rows.withColumn("words", plain_words(F.col("text"))).withColumn("hashes", shingles(F.col("words")))
-
-    hits = stored(
-        hashed(texts).select("doc", F.posexplode_outer("hashes").alias("at", "h")).join(marks, "h")
-        .select("doc", "at", F.explode_outer("sizes").alias("n")).groupBy("doc").agg(F.collect_set(F.struct("at", "n")).alias("hits")), "shared-shingles")
-
-    # Windows as long as an item that hold a shared shingle; start and length share one long.
-    runs = lambda n: F.greatest(n - (SHINGLE - 1), F.lit(1))
-    last = lambda n: F.greatest(F.size("hashes") - runs(n), F.lit(0))
-    around = F.array_distinct(F.flatten(F.transform("hits", lambda x: F.transform(
-        F.sequence(F.least(F.greatest(x["at"] - runs(x["n"]) + 1, F.lit(0)), last(x["n"])), F.least(x["at"], last(x["n"]))),
-        lambda s: F.shiftleft(s.cast("long"), 31) + x["n"]))))
-    start, n = (lambda w: F.shiftright(w, 31).cast("int")), (lambda w: (w % (1 << 31)).cast("int"))
-    near_items = texts.join(broadcast_if_small(hits.select("doc")), "doc", "left_semi")
-    windows = (hashed(near_items.join(hits, "doc"))
-               .select("doc", F.explode_outer(F.transform(around, lambda w: F.struct(
-                   start(w).alias("start"), n(w).alias("n"), F.slice("hashes", start(w) + 1, runs(n(w))).alias("hashes")))).alias("w"))
-               .select("doc", "w.*").withColumn("fp", simhash(F.col("hashes"))))
+    # Rows that share an id are told apart by their text.
+    texts = docs.select(F.col(doc_id).alias("doc"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("body"))
+    hashed = lambda rows: rows.withColumn("words", plain_words(F.col("text"))).withColumn("hashes", shingles(F.col("words"))).drop("text", "words")
+    def of_texts(found: DataFrame) -> DataFrame:
+        """Hashes of the texts in which something was found, each text once."""
+        few = broadcast_if_small(found.select("doc", "body"))
+        return hashed(texts.join(few, ["doc", "body"], "left_semi").dropDuplicates(["doc", "body"])).join(found, ["doc", "body"])
+
+    shared = (hashed(texts).select("doc", "body", F.size("hashes").alias("total"), F.posexplode_outer("hashes").alias("at", "h")).join(marks, "h")
+              .select("doc", "body", "total", "at", F.explode_outer("sizes").alias("n"))
+              .groupBy("doc", "body", "total", "n").agg(F.sort_array(F.collect_set("at")).alias("at")))
+    hits = stored(shared.withColumn("starts", _window_starts(F.col("at"), _runs(F.col("n")), F.col("total"))).filter(F.size("starts") > 0)
+                  .groupBy("doc", "body").agg(F.collect_list(F.struct("n", "starts")).alias("hits")), "shared-shingles")
+    windows = (of_texts(hits).withColumn("hit", F.explode_outer("hits")).drop("hits").withColumn("start", F.explode_outer("hit.starts"))
+               .select("doc", "body", "start", "hit.n", simhash(F.slice("hashes", F.col("start") + 1, _runs(F.col("hit.n")))).alias("fp")))
 
     nearby = F.array(F.lit(0), *[F.lit(1 << a | 1 << b) for a in range(8) for b in range(a + 1)])
     index = broadcast_if_small(stored(
@@ -105,19 +127,21 @@ def find_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_i
         .select("item", "n", "item_fp", F.explode_outer(nearby).alias("flip"), "block")
         .select("item", "n", "item_fp", F.col("block").bitwiseXOR(F.col("flip").cast("long")).alias("block")), "item-blocks"))
     close = stored(
-        windows.withColumn("block", F.explode_outer(_blocks(F.col("fp")))).join(index, ["n", "block"])
+        stored(windows, "windows").withColumn("block", F.explode_outer(_blocks(F.col("fp")))).join(index, ["n", "block"])
         .filter(F.bit_count(F.col("fp").bitwiseXOR(F.col("item_fp"))) <= RADIUS)
         # A pair that meets in several blocks is kept for the first of them.
         .withColumn("met", _first_near_block(F.col("fp").bitwiseXOR(F.col("item_fp"))))
-        .filter(F.col("met") == F.shiftright("block", 8)).select("doc", "item", "start", "n", "hashes"), "close-windows")
+        .filter(F.col("met") == F.shiftright("block", 8)).groupBy("doc", "body").agg(F.collect_list(F.struct("item", "start", "n")).alias("pairs")), "close-windows")
 
-    counted = close.select("doc", "item", "start", "n", F.size("hashes").alias("size"), F.explode_outer("hashes").alias("h")).groupBy(
-        "doc", "item", "start", "n", "size", "h").agg(F.count("*").alias("times"))
+    counted = (of_texts(close).withColumn("pair", F.explode_outer("pairs")).drop("pairs")
+               .select("doc", "body", "pair.*", F.slice("hashes", F.col("pair.start") + 1, _runs(F.col("pair.n"))).alias("hashes"))
+               .select("doc", "body", "item", "start", "n", F.size("hashes").alias("size"), F.explode_outer("hashes").alias("h"))
+               .groupBy("doc", "body", "item", "start", "n", "size", "h").agg(F.count("*").alias("times")))
     item_counts = broadcast_if_small(stored(
         known.select("item", F.size("hashes").alias("item_size"), F.explode_outer("hashes").alias("h")).groupBy("item", "item_size", "h")
         .agg(F.count("*").alias("item_times")), "item-counts"))
     common = F.sum(F.least("times", "item_times"))
-    return (counted.join(item_counts, ["item", "h"]).groupBy("doc", "item", "start", "n", "size", "item_size")
+    return (counted.join(item_counts, ["item", "h"]).groupBy("doc", "body", "item", "start", "n", "size", "item_size")
             .agg((common / (F.col("size") + F.col("item_size") - common)).alias("similarity")).filter(F.col("similarity") >= SIMILARITY)
             .groupBy("doc", "item").agg(F.min(F.struct((-F.col("similarity")).alias("minus"), "start", "n")).alias("best"))
             .select(F.col("doc").alias(doc_id), F.col("item").alias(item_id), F.col("best.start").alias("start_word"),
