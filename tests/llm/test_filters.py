@@ -199,11 +199,26 @@ def test_language_of_held_out_documents(spark):
     right = got.filter("held_out AND lang IS NOT NULL").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0]
     assert right > 0.95
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 34 !"), (4, "x")], "doc_id long, text string")
-    model = language.fit(["the cat", "le chat"], ["en", "fr"])
+    model = language.fit([language.present_grams(t) for t in ("the cat", "le chat")], ["en", "fr"])
     assert [r.lang_pred != "und" for r in language.predict(odd, model).orderBy("doc_id").collect()] == [False, False, False, True]
     assert {r.lang_pred for r in language.predict(odd, None).collect()} == {"und"}
 
 
+def test_every_one_of_many_languages_is_learned(spark):
+    """300 made-up languages, each with syllables of its own."""
+    rng = random.Random(4)
+    letters = "abcdefghijklmnopqrstuvwxyzäöüéèçñåøßабвгдежзийклмн"
+    rows = []
+    for i in range(300):
+        syllables = ["".join(rng.choices(letters, k=rng.randint(2, 3))) for _ in range(12)]
+        rows += [(20 * i + j, " ".join("".join(rng.choices(syllables, k=3)) for _ in range(40)), f"l{i}") for j in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(8)
+    model = language.learn(docs)
+    assert len(model.languages) == 300 and model.landmarks.shape[1] >= 300
+    got = language.predict(docs.filter(language.held_out(F.col("doc_id"))), model).join(docs, "doc_id")
+    assert got.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
+
+
 def test_toxicity_of_held_out_texts(spark):
     """Insults of a made-up language, some inside longer words."""
     rng = random.Random(3)

@@ -18,11 +18,10 @@ from wattwise.session import ship_package
 LENGTHS = (1, 2, 3)
 #: n-grams are numbered by hash below this.
 GRAMS = 1 << 16
-#: Most documents of each language that the classifier learns from.
-LEARNED = 250
-#: Most languages that are learned, the most frequent first.
-LANGUAGES = 200
-#: Documents among the learned ones that all texts are compared with.
+#: Most documents of each language that the classifier learns from, and most of all languages
+#: together; where there are many languages, each still gets at least `FEWEST`.
+LEARNED, LEARNED_IN_ALL, FEWEST = 250, 10_000, 4
+#: Documents among the learned ones that all texts are compared with; each language has one at least.
 LANDMARKS = 160
 RIDGE = 1e-2
 UNKNOWN = "und"
@@ -45,61 +44,71 @@ def present_grams(text: str) -> np.ndarray:
     return np.flatnonzero(found)
 
 
-def presence(texts: list[str]) -> np.ndarray:
-    """One row per text with its present n-grams, scaled so that a text's kernel with itself is 1."""
-    rows = np.zeros((len(texts), GRAMS), dtype=np.float32)
-    for row, text in zip(rows, texts):
-        grams = present_grams(text)
-        row[grams] = 1 / max(1, len(grams)) ** 0.5
-    return rows
-
-
 @dataclass
 class LanguageModel:
     """Landmark rows, and the weights from kernel values to one score per language."""
 
     languages: list[str]
-    used: np.ndarray
     landmarks: np.ndarray
     weights: np.ndarray
 
     def scores(self, texts: list[str]) -> np.ndarray:
-        kernel = presence(texts)[:, self.used] @ self.landmarks
+        kernel = kernel_values([present_grams(t) for t in texts], self.landmarks)
         return np.hstack([kernel, np.ones((len(texts), 1), np.float32)]) @ self.weights
 
 
-def fit(texts: list[str], languages: list[str]) -> LanguageModel:
-    """One-versus-rest kernel ridge regression in the space that the landmarks span."""
-    names = sorted(set(languages))
-    rows = presence(texts)
-    picked = np.linspace(0, len(texts) - 1, min(LANDMARKS, len(texts))).astype(int)
-    used = np.flatnonzero(rows[picked].any(axis=0))
-    landmarks = rows[picked][:, used].T
-    kernel = (rows[:, used] @ landmarks).astype(np.float64)
+def kernel_values(rows: list[np.ndarray], landmarks: np.ndarray) -> np.ndarray:
+    """Kernel of each text with each landmark: shared n-grams, scaled so that a text's kernel with itself is 1."""
+    return np.stack([landmarks[grams].sum(axis=0) / max(1, len(grams)) ** 0.5 for grams in rows])
+
+
+def fit(rows: list[np.ndarray], languages: list[str]) -> LanguageModel:
+    """One-versus-rest kernel ridge regression in the space that the landmarks span.
+
+    `rows` has the n-grams of each text; texts of one language stand together.
+    """
+    names, firsts = np.unique(languages, return_index=True)
+    picked = np.union1d(firsts, np.linspace(0, len(rows) - 1, min(LANDMARKS, len(rows))).astype(int))
+    landmarks = np.zeros((GRAMS, len(picked)), dtype=np.float32)
+    for i, row in enumerate(picked):
+        landmarks[rows[row], i] = 1 / max(1, len(rows[row])) ** 0.5
+    kernel = kernel_values(rows, landmarks).astype(np.float64)
     values, vectors = np.linalg.eigh(kernel[picked])
     solid = values > values.max() * 1e-6
     whiten = vectors[:, solid] / np.sqrt(values[solid])
-    space = np.hstack([kernel @ whiten, np.ones((len(texts), 1))])
-    goal = np.array([[x == n for n in names] for x in languages], dtype=np.float64)
+    space = np.hstack([kernel @ whiten, np.ones((len(rows), 1))])
+    goal = (np.array(languages)[:, None] == names[None, :]).astype(np.float64)
     penalty = RIDGE * np.eye(space.shape[1])
     penalty[-1, -1] = 1e-9
     solved = np.linalg.solve(space.T @ space + penalty, space.T @ goal)
     weights = np.vstack([whiten @ solved[:-1], solved[-1:]])
-    return LanguageModel(names, used, np.ascontiguousarray(landmarks), weights.astype(np.float32))
+    return LanguageModel(names.tolist(), landmarks, weights.astype(np.float32))
 
 
 def learn(docs: DataFrame) -> LanguageModel | None:
-    """Fit on at most `LEARNED` documents of each of the `LANGUAGES` most frequent languages.
+    """Fit on a bounded number of documents of every language that occurs.
 
     `docs` needs doc_id, text and lang. Only rows outside the held-out fifth with a
-    language and a text count. None if there are none.
+    language and a text count. None if there are none. The driver gets the n-grams of the
+    drawn texts, never the texts.
     """
+    ship_package(docs.sparkSession)
     usable = docs.filter(~held_out(F.col("doc_id")) & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    names = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES)
-    ids = first_by_hash(usable.select("doc_id", "lang").join(F.broadcast(names.select("lang")), "lang"), "lang", LEARNED)
-    rows = usable.join(F.broadcast(ids.select("doc_id")), "doc_id", "left_semi").select("doc_id", "lang", "text").toPandas()
-    rows = rows[rows.text.map(lambda t: LETTER.search(t) is not None)].sort_values(["lang", "doc_id"])
-    return fit(list(rows.text), list(rows.lang)) if len(rows) else None
+    languages = usable.select("lang").distinct().count()
+    ids = first_by_hash(usable.select("doc_id", "lang"), "lang", max(FEWEST, min(LEARNED, LEARNED_IN_ALL // max(1, languages))))
+    drawn = usable.join(F.broadcast(ids.select("doc_id")), "doc_id", "left_semi").select("doc_id", "lang", "text")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            told = batch.filter(pa.array([LETTER.search(t.as_py()) is not None for t in batch.column("text")], pa.bool_()))
+            grams = pa.array([present_grams(t.as_py()).astype(np.int32) for t in told.column("text")], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([told.column("lang"), told.column("doc_id"), grams], ["lang", "doc_id", "grams"])
+
+    kind = drawn.schema["doc_id"].dataType.simpleString()
+    rows = drawn.mapInArrow(count, f"lang string, doc_id {kind}, grams array<int>").toArrow().sort_by([("lang", "ascending"), ("doc_id", "ascending")])
+    if not rows.num_rows:
+        return None
+    return fit([r.values.to_numpy() for r in rows.column("grams")], rows.column("lang").to_pylist())
 
 
 def predict(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
