@@ -165,12 +165,22 @@ def test_scd2_closes_changed_versions(spark):
     # Invented tariff rows: a plan change, then a repeat of the new plan.
     rows = [("h1", "A", 1.0, "f0", t0), ("h1", "B", 1.0, "f1", t1), ("h1", "B", 1.0, "f2", t2), ("h2", None, None, "f1", t1)]
     df = spark.createDataFrame(rows, "household_id string, tariff_plan_type string, unit_rate double, source_file string, landed_at timestamp")
-    empty = spark.createDataFrame([], "household_id string, tariff_plan_type string, unit_rate double, effective_date timestamp, end_date timestamp, is_current boolean")
-    out = history.scd2_apply(empty, df, ["household_id"], ["tariff_plan_type", "unit_rate"])
+    out = history.scd2_versions(df, ["household_id"], ["tariff_plan_type", "unit_rate"])
     got = sorted(spark_rows(out), key=lambda r: (r[0], r[3]))
     assert got == [("h1", "A", 1.0, t0, t1, False), ("h1", "B", 1.0, t1, None, True), ("h2", None, None, t1, None, True)]
 
 
+@pytest.mark.parametrize("apply", [jobs.merge_tariff_batches, jobs.apply_tariff_history])
+def test_files_applied_in_any_order_give_the_same_table(spark, tmp_dir, apply):
+    """The middle third of the files is applied first, then the last, then the first."""
+    tariff = cleaned(spark, f"{data_root()}/sf0.01", TARIFF)
+    a, b = tariff.agg(F.percentile_approx("landed_at", [0.3, 0.7])).first()[0]
+    first, last = F.col("landed_at") <= F.lit(a), F.col("landed_at") > F.lit(b)
+    for arrived in (~first & ~last, ~first, F.lit(True)):
+        got = apply(spark, tariff.filter(arrived), f"{tmp_dir}/late")
+    assert_rows_equal(spark_rows(got.select(sorted(got.columns))), spark_rows(apply(spark, tariff, f"{tmp_dir}/whole").select(sorted(got.columns))))
+
+
 @pytest.mark.parametrize("apply", [jobs.merge_tariff_batches, jobs.apply_tariff_history])
 @pytest.mark.parametrize("stop_at", [1, 2])
 def test_a_stop_while_writing_never_damages_the_table(spark, tmp_dir, monkeypatch, apply, stop_at):

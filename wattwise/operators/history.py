@@ -9,12 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType, TimestampType
-
-from wattwise.session import ship_package
 
 
 class SnapshotNotFound(LookupError):
@@ -143,120 +139,48 @@ def merge_upsert(target: DataFrame, changes: DataFrame, keys: list[str]) -> Data
 
 
 def merge_batches(target: DataFrame, batches: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """Merge several batches in order in one pass: per key, the rows of its latest batch win."""
-    return merge_upsert(target, latest_batch_per_key(batches, keys, order), keys)
+    """Merge several batches in one pass: per key, the rows of its latest batch win.
 
+    The target's rows still carry their own batch, so a batch that arrives after a later one
+    was merged replaces nothing. Batches may thus be merged in any order.
+    """
+    newest = latest_batch_per_key(batches, keys, order)
+    batch_of = lambda df, name: df.groupBy(*keys).agg(F.max(F.struct(*order)).alias(name))
+    won = batch_of(newest, "__new").join(batch_of(target, "__old"), keys, "left").filter("__old IS NULL OR __new >= __old")
+    return merge_upsert(target, newest.join(won, keys, "left_semi"), keys)
 
-# ---------------------------------------------------------------- SCD2 versions
 
-def _is_missing(v) -> bool:
-    return v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and v != v)
+# ---------------------------------------------------------------- SCD2 versions
 
+def scd2_versions(batches: DataFrame, keys: list[str], tracked: list[str],
+                  batch_time: str = "landed_at", batch_order: list[str] | None = None) -> DataFrame:
+    """Version history of each key over all its change batches, whatever order they are given in.
 
-def scd2_fold(versions: list[tuple], batches: list[tuple], n_key: int) -> list[tuple]:
-    """Versions of one key from its existing versions and its new batch rows, in order.
+    Batches count in `batch_order`. One opens a version for each distinct tracked tuple that
+    equals no current version; if any opens, current versions not repeated in the batch
+    close at the batch's time. A batch that brings nothing new changes nothing. NULL equals NULL.
 
-    `versions` holds (values, effective_date, end_date, is_current); `batches` holds
-    (batch order key, batch time, values) in batch order. A batch opens a version for
-    each distinct tracked tuple that equals no current version; if any opens, current
-    versions not repeated in the batch close at the batch's time. A batch that brings
-    nothing new changes nothing. Values are compared as given: NULL (None) equals NULL.
-    """
-    out = [list(v) for v in versions]
-    current = {tuple(v[0][n_key:]): i for i, v in enumerate(out) if v[3]}
-    i = 0
-    while i < len(batches):
-        j = i
-        seen: dict[tuple, tuple] = {}
-        while j < len(batches) and batches[j][0] == batches[i][0]:
-            seen.setdefault(tuple(batches[j][2][n_key:]), batches[j][2])
-            j += 1
-        at = batches[i][1]
-        if not all(t in current for t in seen):
-            for t in [t for t in current if t not in seen]:
-                idx = current.pop(t)
-                out[idx][2], out[idx][3] = at, False
-            for t, vals in seen.items():
-                if t not in current:
-                    out.append([vals, at, None, True])
-                    current[t] = len(out) - 1
-        i = j
-    return [tuple(o) for o in out]
-
-
-def scd2_apply(history: DataFrame, changes: DataFrame, keys: list[str], tracked: list[str],
-               batch_time: str = "landed_at", batch_order: list[str] | None = None) -> DataFrame:
-    """Apply change batches to a version history, batch by batch per key.
-
-    Rows are hash-partitioned by key and sorted by key, then existing versions before
-    batch rows, then batch order; one pass per partition (mapInPandas) folds each key's
-    rows in turn. A key's rows are its versions and its rows in the new batches, which
-    the landing schedule bounds, so no task holds more than its share of keys. Returns
-    the full history (old and new versions).
+    Which batches change a key's versions depends on all earlier ones, so they are folded in
+    order over hashes of their tuples: one short list per key, bounded by the number of its
+    batches. A version then spans the neighbouring changes that contain its tuple.
     """
     order = batch_order or [batch_time, "source_file"]
-    value_cols = keys + tracked
-    # Doubles travel as text so that NULL and NaN stay distinct inside pandas.
-    doubles = [c for c in value_cols if changes.schema[c].dataType.typeName() == "double"]
-
-    def enc(df: DataFrame) -> DataFrame:
-        return df.withColumns({c: F.col(c).cast("string") for c in doubles})
-
-    history, changes = enc(history), enc(changes)
-    hist = history.select(
-        *value_cols, "effective_date", "end_date", "is_current",
-        F.lit(0).alias("__kind"), *[F.lit(None).cast(changes.schema[c].dataType).alias(c) for c in order],
-    )
-    batch = changes.select(
-        *value_cols,
-        F.lit(None).cast("timestamp").alias("effective_date"), F.lit(None).cast("timestamp").alias("end_date"),
-        F.lit(None).cast("boolean").alias("is_current"), F.lit(1).alias("__kind"), *order,
-    )
-    both = hist.unionByName(batch).repartition(*keys).sortWithinPartitions(*keys, "__kind", *order)
-    out_cols = value_cols + ["effective_date", "end_date", "is_current"]
-    out_schema = StructType(
-        [both.schema[c] for c in value_cols]
-        + [StructField("effective_date", TimestampType()), StructField("end_date", TimestampType()),
-           StructField("is_current", BooleanType())]
-    )
-    n_key = len(keys)
-    time_at = len(value_cols) + 4 + order.index(batch_time)
-    all_cols = list(both.columns)
-
-    def fold_partition(batches):
-        current_key, versions, rows, out = None, [], [], []
-
-        def flush():
-            if versions or rows:
-                out.extend(scd2_fold(versions, rows, n_key))
-
-        for pdf in batches:
-            cols = [[None if _is_missing(v) else v for v in pdf[c].tolist()] for c in all_cols]
-            for r in zip(*cols):
-                k = r[:n_key]
-                if k != current_key:
-                    flush()
-                    current_key, versions, rows = k, [], []
-                vals = r[:len(value_cols)]
-                if r[len(value_cols) + 3] == 0:
-                    versions.append((vals, r[len(value_cols)], r[len(value_cols) + 1], bool(r[len(value_cols) + 2])))
-                else:
-                    rows.append((r[len(value_cols) + 4:], r[time_at], vals))
-            if len(out) >= 10000:
-                yield _frame(out, out_cols, len(value_cols))
-                out = []
-        flush()
-        if out:
-            yield _frame(out, out_cols, len(value_cols))
-
-    ship_package(changes.sparkSession)
-    result = both.mapInPandas(fold_partition, out_schema)
-    return result.withColumns({c: F.col(c).cast("double") for c in doubles})
-
-
-def _frame(out: list[tuple], cols: list[str], n_values: int) -> pd.DataFrame:
-    data = {c: [o[0][i] for o in out] for i, c in enumerate(cols[:n_values])}
-    data["effective_date"] = [o[1] for o in out]
-    data["end_date"] = [o[2] for o in out]
-    data["is_current"] = [o[3] for o in out]
-    return pd.DataFrame(data, columns=cols)
+    # Adding zero makes -0.0 and 0.0 alike, as they are when compared.
+    plain = [(F.col(c) + F.lit(0.0)).alias(c) if kind == "double" else F.col(c) for c, kind in batches.select(*tracked).dtypes]
+    rows = (batches.select(*keys, F.struct(*order).alias("__batch"), F.struct(*plain).alias("__values"))
+            .withColumn("__id", F.md5(F.to_json("__values"))).dropDuplicates([*keys, "__batch", "__id"]))
+    lists = (rows.groupBy(*keys, "__batch").agg(F.collect_set("__id").alias("ids"))
+             .groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("__batch", "ids"))).alias("__all")))
+    numbered = F.transform("__all", lambda b, i: F.struct(i.alias("i"), b["ids"].alias("ids")))
+    start = F.struct(F.array().cast("array<string>").alias("current"), F.array().cast("array<int>").alias("changes"))
+    folded = F.aggregate(numbered, start, lambda state, b: F.when(F.size(F.array_except(b["ids"], state["current"])) == 0, state).otherwise(
+        F.struct(b["ids"].alias("current"), F.concat(state["changes"], F.array(b["i"])).alias("changes"))))
+    change = F.transform(folded["changes"], lambda i: F.element_at("__all", i + 1)["__batch"])
+    changes = (lists.select(*keys, change.alias("__changes")).select(*keys, "__changes", F.posexplode("__changes").alias("__n", "__batch"))
+               .select(*keys, "__n", "__batch", F.try_element_at("__changes", F.col("__n") + 2)[batch_time].alias("__next")))
+
+    spans = Window.partitionBy(*keys, "__id").orderBy("__n")
+    return (rows.join(changes, [*keys, "__batch"]).withColumn("__span", F.col("__n") - F.row_number().over(spans))
+            .groupBy(*keys, "__id", "__span").agg(F.first("__values").alias("__values"), F.min(f"__batch.{batch_time}").alias("effective_date"),
+                                                 F.max_by("__next", "__n").alias("end_date"))
+            .select(*keys, "__values.*", "effective_date", "end_date", F.col("end_date").isNull().alias("is_current")))
