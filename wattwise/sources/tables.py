@@ -71,6 +71,12 @@ def data_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     return sorted(out)
 
 
+def child_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly under `path`, in order of name; none if there is no such path."""
+    fs, p, _ = _jvm_fs(spark, path)
+    return sorted(s.getPath().toString() for s in (fs.listStatus(p) if fs.exists(p) else []) if s.isDirectory())
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """The table's rows, footers merged; an absent table reads empty with `schema`."""
     if not table_exists(spark, path):
