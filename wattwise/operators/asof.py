@@ -31,23 +31,29 @@ def validity_intervals(records: DataFrame, key: str, time_col: str, value: str)
     return per_time.select(key, F.col(time_col).alias("valid_from"), nxt.alias("valid_to"), value)
 
 
-def as_of_join(events: DataFrame, records: DataFrame, key: str, event_time: str, record_time: str,
-               value: str) -> DataFrame:
-    """Every event with the `value` of its key's record in force at `event_time` (NULL if none).
+def join_intervals(events: DataFrame, intervals: DataFrame, key: str, event_time: str, columns: list[str]) -> DataFrame:
+    """Every event with `columns` of its key's interval that holds `event_time` (NULL if none).
 
-    Reads the events once. The month of the last record, after which nothing changes, is
-    taken from the records, the smaller side.
+    `intervals` has key, valid_from and valid_to (exclusive; NULL when open) beside the columns.
+    Reads the events once. The month after which no interval begins is taken from the intervals,
+    the smaller side.
     """
-    last_month = records.agg(F.max(_month(F.col(record_time)))).first()[0] or 0
-    iv = validity_intervals(records, key, record_time, value)
+    last_month = intervals.agg(F.max(_month(F.col("valid_from")))).first()[0] or 0
     first_m = _month(F.col("valid_from"))
-    last_m = F.coalesce(_month(F.col("valid_to") - F.expr("INTERVAL 1 MICROSECOND")), F.lit(last_month))
-    buckets = iv.withColumn("__m", F.explode(F.sequence(first_m, F.greatest(first_m, last_m))))
+    last_m = F.coalesce(F.least(_month(F.col("valid_to") - F.expr("INTERVAL 1 MICROSECOND")), F.lit(last_month)), F.lit(last_month))
+    named = {c: f"__{i}" for i, c in enumerate(columns)}
+    buckets = intervals.select(key, "valid_from", "valid_to", *[F.col(c).alias(n) for c, n in named.items()],
+                               F.explode(F.sequence(first_m, F.greatest(first_m, last_m))).alias("__m"))
     ev = events.withColumn("__m", F.when(F.col(event_time).isNotNull(), F.least(_month(F.col(event_time)), F.lit(last_month))))
     cond = [
         ev[key] == buckets[key], ev["__m"] == buckets["__m"],
         ev[event_time] >= buckets["valid_from"],
         buckets["valid_to"].isNull() | (ev[event_time] < buckets["valid_to"]),
     ]
-    joined = ev.join(buckets.select(key, "__m", "valid_from", "valid_to", F.col(value).alias("__value")), cond, "left")
-    return joined.select(*[ev[c] for c in events.columns], F.col("__value").alias(value))
+    return ev.join(buckets, cond, "left").select(*[ev[c] for c in events.columns], *[F.col(n).alias(c) for c, n in named.items()])
+
+
+def as_of_join(events: DataFrame, records: DataFrame, key: str, event_time: str, record_time: str,
+               value: str) -> DataFrame:
+    """Every event with the `value` of its key's record in force at `event_time` (NULL if none)."""
+    return join_intervals(events, validity_intervals(records, key, record_time, value), key, event_time, [value])
