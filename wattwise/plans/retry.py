@@ -3,7 +3,7 @@
 Each landed file lies in its own folder, `source_file=<name>`, under the landing folder. The
 attempt log is the commit record. A file is due until its latest attempt succeeded, whenever
 it landed, so that files repaired after newer ones were loaded are not lost. A run that stops before
-it logs its attempts is simply redone: each file replaces its own partition of the bronze table.
+it logs its attempts is simply redone: each file is a part of the bronze table, which a new attempt replaces.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattwise.feeds import Feed
-from wattwise.operators.ingest import add_lineage
-from wattwise.plans.bronze import bronze_schema, record_schema, write_files
+from wattwise.operators.ingest import add_lineage, file_partition
+from wattwise.plans.bronze import bronze_schema, record_schema, write_part
 from wattwise.sources.landed import scan_parquet
 from wattwise.sources.tables import check_compatible, child_folders, read_table
 
@@ -45,7 +45,7 @@ def _load(spark: SparkSession, landing: str, folders: dict[str, str], bronze_pat
     try:
         rows = add_lineage(spark.read.option("basePath", landing).option("mergeSchema", "true").parquet(*folders.values()))
         check_compatible(rows.schema, bronze_schema(spark, bronze_path))
-        write_files(rows, bronze_path)
+        write_part(rows, bronze_path, file_partition())
         record_schema(spark, bronze_path, rows.schema)
         counts = {r[0]: r[1] for r in rows.groupBy("source_file").count().collect()}
         return {name: (counts.get(name, 0), None) for name in folders}
