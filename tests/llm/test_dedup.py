@@ -95,6 +95,22 @@ def test_crowded_fingerprints_keep_every_link(spark):
     assert {f: found.get(f, f) for f in signed} == want
 
 
+def test_common_lines_are_judged_alike_in_all_parts(spark, monkeypatch):
+    from wattwise.llm import lines
+
+    monkeypatch.setattr(lines, "PART_COPIES", 7)
+    rows = [(i, f"the same line in every text\nonly {i} is found in this one place") for i in range(90)]
+    got = near_duplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).filter("line_no = 0").collect()
+    assert sorted((r.doc_id, r.kept, r.first_id) for r in got) == [(i, i == 0, 0) for i in range(90)]
+
+
+def test_passages_of_documents_with_text_ids(spark):
+    passage = " ".join(f"p{i}" for i in range(40))
+    rows = [("b", f"{passage} end"), ("a", f"start {passage}"), ("ab", passage), (None, passage)]
+    got = repeated_passages(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert {r.doc_id: [tuple(s) for s in r.removed] for r in got} == {"a": [], "ab": [(0, 40)], "b": [(0, 40)], None: [(0, 40)]}
+
+
 def test_components_of_a_long_path(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(7, 7), (None, 3), (5, 2), (2, 5)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from wattwise.session import new_workspace
 
@@ -60,9 +61,15 @@ def first_by_hash(rows: DataFrame, group: str, n: int) -> DataFrame:
     return few.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= n).select(rows.columns)
 
 
-def with_key(docs: DataFrame) -> DataFrame:
-    """Documents with a column `_key` that names each one: its doc_id, or else its text's hash."""
-    return docs.withColumn("_key", F.coalesce("doc_id", F.xxhash64("text", F.lit("no id"))))
+def named(docs: DataFrame) -> DataFrame:
+    """Whole documents as `row`, each with a `key` that names it: its doc_id, or else its text's hash.
+
+    Kept in a column of their own, the documents' columns may have any names.
+    """
+    kind = docs.schema["doc_id"].dataType
+    other = F.xxhash64("text", F.lit("no id"))
+    key = F.coalesce("doc_id", other.cast("string") if isinstance(kind, StringType) else other)
+    return docs.select(key.alias("key"), F.struct("*").alias("row"))
 
 
 def runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:

@@ -10,6 +10,8 @@ from wattwise.llm.common import broadcast_if_small, stored, table
 #: Lines with fewer words are compared by characters, and those with fewer characters have
 #: to be equal but for their spaces.
 MIN_WORDS = 5
+#: Copies of one line that a task judges at most, as far as they can be dealt evenly.
+PART_COPIES = 4096
 #: Marks a character that stands as a word of its own; lines do not hold it.
 MARK = "\x0B"
 
@@ -85,7 +87,7 @@ def near_duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
         _units(lines.filter("line <> ''").select("id", "line_no", "line", key.alias("key")))
         .select("id", "line_no", "key", F.concat(halves, F.array(F.xxhash64(_unspaced("line")))).alias("halves")), "lines")
     distinct = stored(seen.groupBy("key").agg(
-        F.min(F.struct("id", "line_no")).alias("first"), F.first("halves").alias("halves")), "distinct-lines")
+        F.min(F.struct("id", "line_no")).alias("first"), F.first("halves").alias("halves"), F.count("*").alias("copies")), "distinct-lines")
 
     halves = distinct.select("key", "first", F.explode_outer("halves").alias("half")).dropna(subset="half")
     shared = halves.groupBy("half").count().filter("count > 1").select("half")
@@ -101,7 +103,12 @@ def near_duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     best = F.least("first", F.coalesce("near", "first"))
     verdicts = distinct.join(near, "key", "left").select("key", best.alias("best"))
     own = F.struct("id", "line_no")
-    return seen.join(verdicts, "key").select(
+    # Copies of a common line are dealt into parts, and each part gets the line's verdict.
+    common = broadcast_if_small(distinct.filter(F.col("copies") > PART_COPIES).select("key", F.ceil(F.col("copies") / PART_COPIES).cast("int").alias("parts")))
+    dealt = seen.drop("halves").join(common, "key", "left").withColumn("part", F.coalesce(F.pmod(F.xxhash64("id", "line_no"), F.col("parts")), F.lit(0)).cast("int"))
+    each = F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)
+    verdicts = verdicts.join(common, "key", "left").select("key", "best", F.explode_outer(each).alias("part"))
+    return dealt.join(verdicts, ["key", "part"]).select(
         F.col("id").alias(id_col), "line_no", (F.col("best") >= own).alias("kept"),
         F.col("best.id").alias("first_id"), F.col("best.line_no").alias("first_line"))
 

@@ -10,6 +10,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from wattwise.llm.common import stored, table
 from wattwise.session import ship_package
@@ -206,7 +207,13 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     ship_package(docs.sparkSession)
     last = (1 << 63) - 1
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(id_col).cast("long"), F.lit(last)).alias("doc"),
+    number = F.col(id_col).cast("long")
+    if isinstance(docs.schema[id_col].dataType, StringType):
+        # Text ids are numbered in their order; the numbers have gaps.
+        order = docs.select(F.col(id_col).alias("name")).dropna().distinct().repartitionByRange("name").sortWithinPartitions("name")
+        order = stored(order.withColumn("number", F.monotonically_increasing_id()), "id-order")
+        docs, number = docs.select(id_col, text_col).join(order, F.col(id_col) == F.col("name"), "left"), F.col("number")
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(number, F.lit(last)).alias("doc"),
                         F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     chars = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     buckets, groups = 1 + chars // BUCKET_CHARS, 1 + chars // GROUP_CHARS
