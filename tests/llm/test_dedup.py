@@ -95,10 +95,10 @@ def test_crowded_fingerprints_keep_every_link(spark):
     assert {f: found.get(f, f) for f in signed} == want
 
 
-def test_common_lines_are_judged_alike_in_all_parts(spark, monkeypatch):
+def test_common_lines_are_judged_like_others(spark, monkeypatch):
     from wattwise.llm import lines
 
-    monkeypatch.setattr(lines, "PART_COPIES", 7)
+    monkeypatch.setattr(lines, "FEW_COPIES", 7)
     rows = [(i, f"the same line in every text\nonly {i} is found in this one place") for i in range(90)]
     got = near_duplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).filter("line_no = 0").collect()
     assert sorted((r.doc_id, r.kept, r.first_id) for r in got) == [(i, i == 0, 0) for i in range(90)]

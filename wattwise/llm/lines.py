@@ -10,8 +10,8 @@ from wattwise.llm.common import broadcast_if_small, stored, table
 #: Lines with fewer words are compared by characters, and those with fewer characters have
 #: to be equal but for their spaces.
 MIN_WORDS = 5
-#: Copies of one line that a task judges at most, as far as they can be dealt evenly.
-PART_COPIES = 4096
+#: A line is common if it has more copies than this and than one in `COMMON_LINES` of all lines.
+FEW_COPIES, COMMON_LINES = 4096, 100_000
 #: Marks a character that stands as a word of its own; lines do not hold it.
 MARK = "\x0B"
 
@@ -100,15 +100,16 @@ def near_duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     near = (texts.select("key", "first", F.min("first").over(alike).alias("near")).filter("near <> first").select("key", "near")
             .union(_earliest_neighbours(texts.filter(F.col("size") >= MIN_WORDS))).groupBy("key").agg(F.min("near").alias("near")))
 
-    best = F.least("first", F.coalesce("near", "first"))
-    verdicts = distinct.join(near, "key", "left").select("key", best.alias("best"))
+    near = stored(near, "near-lines")
+    best = F.least("first", F.coalesce("near", "first")).alias("best")
+    verdicts = lambda some: some.join(near, "key", "left").select("key", best)
+    # Copies of common lines stay where they are; there are at most `COMMON_LINES` such lines.
+    total = distinct.agg(F.sum("copies")).first()[0] or 0
+    common = F.broadcast(stored(verdicts(distinct.filter(F.col("copies") > max(FEW_COPIES, total // COMMON_LINES))), "common-lines"))
+    judged = seen.select("id", "line_no", "key").join(common, "key", "left")
+    rest = judged.filter("best IS NULL").drop("best").join(verdicts(distinct), "key")
     own = F.struct("id", "line_no")
-    # Copies of a common line are dealt into parts, and each part gets the line's verdict.
-    common = broadcast_if_small(distinct.filter(F.col("copies") > PART_COPIES).select("key", F.ceil(F.col("copies") / PART_COPIES).cast("int").alias("parts")))
-    dealt = seen.drop("halves").join(common, "key", "left").withColumn("part", F.coalesce(F.pmod(F.xxhash64("id", "line_no"), F.col("parts")), F.lit(0)).cast("int"))
-    each = F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)
-    verdicts = verdicts.join(common, "key", "left").select("key", "best", F.explode_outer(each).alias("part"))
-    return dealt.join(verdicts, ["key", "part"]).select(
+    return judged.filter("best IS NOT NULL").union(rest).select(
         F.col("id").alias(id_col), "line_no", (F.col("best") >= own).alias("kept"),
         F.col("best.id").alias("first_id"), F.col("best.line_no").alias("first_line"))
 
