@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import datetime as dt
 
 import pytest
@@ -76,3 +78,14 @@ def test_numbers_are_trimmed_of_all_white_space(spark):
 
     df = spark.createDataFrame([("\t1.5 ",), ("\n2\r\n",), ("1 5",)], "v string")
     assert [r[0] for r in df.select(decimal_or_null("v")).collect()] == [1.5, 2.0, None]
+
+
+def test_csv_columns_are_matched_by_name(spark, tmp_dir):
+    from wattwise.sources.landed import scan_csv, text_schema
+
+    os.makedirs(f"{tmp_dir}/month=1 %2F")
+    for name, text in {"a.csv": 'x,y,landed_at\n 1 ,"p,""q""",2024-01-01T00:00:00.000001Z\n', "month=1 %2F/b.csv": "y,x\né,2\n,3\n", "c.csv": "x\n4\n"}.items():
+        with open(f"{tmp_dir}/{name}", "w", encoding="utf-8") as file:
+            file.write(text)
+    got = scan_csv(spark, tmp_dir, text_schema(["x", "y", "landed_at"])).collect()
+    assert sorted((r.x, r.y, r.landed_at and r.landed_at.microsecond) for r in got) == sorted([(" 1 ", 'p,"q"', 1), ("2", "é", None), ("3", None, None), ("4", None, None)], key=lambda r: r[0])

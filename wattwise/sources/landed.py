@@ -6,7 +6,11 @@ and `source_file` / `landed_at` name the landed file a row came in.
 
 from __future__ import annotations
 
+import csv
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from wattwise.feeds import Feed
@@ -66,14 +70,26 @@ def text_schema(columns: list[str], timestamp_columns: tuple[str, ...] = ("lande
     ])
 
 
+def csv_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files of a CSV folder by the column names in their first line."""
+    lines = (spark.read.option("recursiveFileLookup", "true").text(path)
+             .select("value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("at")).filter("file_block_start = 0"))
+    firsts = lines.groupBy("file_path").agg(F.min_by("value", "at").alias("header")).collect()
+    files: dict[tuple[str, ...], list[str]] = {}
+    for r in firsts:
+        files.setdefault(tuple(next(csv.reader([r.header.removeprefix("\ufeff")]))), []).append(unquote(r.file_path))
+    return files
+
+
 def scan_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """CSV files with a header row, read with a declared schema (no inference).
 
-    Fields are matched to the schema by the header's names, so a column missing from a
-    file reads NULL. Values come back as written: no trimming; an empty field is NULL.
+    Columns are matched by name, file by file, so they may come in any order; one that a file lacks
+    reads NULL there, and one that the schema lacks is an error. Values come back as written:
+    no trimming; an empty field is NULL.
     """
-    return (
-        spark.read.schema(schema)
+    reader = (
+        spark.read
         .option("header", "true")
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
@@ -83,5 +99,8 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", "false")
         .option("encoding", "UTF-8")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]")
-        .csv(path)
     )
+    rows = spark.createDataFrame([], schema)
+    for header, files in sorted(csv_headers(spark, path).items()):
+        rows = rows.unionByName(reader.schema(StructType([schema[c] for c in header])).csv(files), allowMissingColumns=True)
+    return rows
