@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import assert_rows_equal, data_root, duck, duck_rows, spark_rows
 from wattwise.feeds import ENERGY, GRID
-from wattwise.operators import quality
+from wattwise.operators import monitoring, quality
 from wattwise.operators.cleanse import standardize_text
 from wattwise.plans import quality as jobs
 from wattwise.plans import reference_sql as sql
+from wattwise.plans.common import landed
 
 CASES = [
     (jobs.table_row_counts, sql.TABLE_ROW_COUNTS_SQL),
@@ -18,6 +20,7 @@ CASES = [
     (jobs.schema_check, sql.SCHEMA_CHECK_SQL),
     (jobs.energy_rule_violations, sql.ENERGY_RULE_VIOLATIONS_SQL),
     (jobs.gold_data_tests, sql.GOLD_DATA_TESTS_SQL),
+    (jobs.feed_quality_monitor, sql.FEED_QUALITY_MONITOR_SQL),
     (jobs.standardize_text, sql.STANDARDIZE_TEXT_SQL),
 ]
 
@@ -60,3 +63,10 @@ def test_schema_check_flags_missing_and_unexpected(spark):
     df = spark.createDataFrame([("h", "1.0", "x")], "household_id string, grid_voltage string, extra string")
     got = {r["column_name"]: r["status"] for r in quality.check_schema(df, GRID).collect()}
     assert got["household_id"] == "ok" and got["grid_region"] == "missing" and got["extra"] == "unexpected"
+
+
+def test_later_landed_rows_leave_earlier_days_alone(spark, odd_dir):
+    rows = landed(spark, odd_dir, GRID)
+    cut = rows.agg(F.percentile_approx("landed_at", 0.5)).first()[0].date()
+    until = lambda df: spark_rows(monitoring.quality_alerts(monitoring.daily_quality(df, GRID)).filter(F.col("landing_date") <= F.lit(cut)))
+    assert_rows_equal(until(rows.filter(F.to_date("landed_at") <= F.lit(cut))), until(rows))

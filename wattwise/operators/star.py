@@ -39,9 +39,7 @@ FACT_COLUMNS = FACT_ENERGY_COLUMNS + FACT_WEATHER_COLUMNS + FACT_GRID_COLUMNS +
 
 def dim_household(energy: DataFrame) -> DataFrame:
     """One row per household of current rows; each attribute is its own greatest value."""
-    return current_rows(energy).groupBy("household_id").agg(
-        *[F.max(c).alias(c) for c in ENERGY.attributes]
-    )
+    return household_rows(energy, [])
 
 
 def dim_weather(weather: DataFrame) -> DataFrame:
@@ -128,13 +126,19 @@ def fact_key_duplicates(energy: DataFrame, weather: DataFrame, grid: DataFrame,
     return withm.select("household_id", "timestamp", copies.alias("copies")).filter(F.col("copies") > 1)
 
 
-def fact_null_rows(energy: DataFrame, weather: DataFrame, grid: DataFrame, tariff: DataFrame, device: DataFrame, cols: list[str]) -> DataFrame:
+def household_rows(energy: DataFrame, cols: list[str]) -> DataFrame:
+    """The household dimension, with how many of a household's readings hold NULL in each of `cols`."""
+    return current_rows(energy).groupBy("household_id").agg(
+        *[F.max(c).alias(c) for c in ENERGY.attributes], *[F.count_if(F.col(c).isNull()).alias(f"nulls_{c}") for c in cols]
+    )
+
+
+def fact_null_rows(households: DataFrame, weather: DataFrame, grid: DataFrame, tariff: DataFrame, device: DataFrame, cols: list[str]) -> DataFrame:
     """Per fact column taken from the readings: how many fact rows hold NULL there.
 
-    Readings are reduced to one row per household before they meet the other tables.
+    `households` comes from `household_rows`: one row per household meets the other tables.
     """
-    nulls = energy.groupBy("household_id").agg(*[F.count_if(F.col(c).isNull()).alias(f"nulls_{c}") for c in cols])
-    withm = _with_multiplicity(nulls, weather, grid, tariff, device)
+    withm = _with_multiplicity(households, weather, grid, tariff, device)
     return withm.agg(*[
         F.coalesce(F.sum(F.col(f"nulls_{c}") * F.col("fact_rows_per_reading")), F.lit(0)).cast("bigint").alias(c)
         for c in cols

@@ -9,18 +9,18 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from wattwise.feeds import FEEDS
 from wattwise.operators import reports, star
 from wattwise.plans import bronze as bronze_jobs
-from wattwise.plans.common import cleaned, start, workspace
+from wattwise.plans.common import materialize, silver_rows, start, workspace
 from wattwise.plans.quality import run_gold_tests
 from wattwise.plans.silver import write_silver
-from wattwise.sources.tables import export_table
+from wattwise.sources.tables import export_stored, export_table
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +30,13 @@ EXPORT_SCHEMA = StructType([
 ])
 
 
+GOLD_TABLES = (
+    "dim_household", "dim_weather", "dim_device", "dim_grid", "dim_tariff", "fact_energy_usage", "daily_energy_summary",
+    "monthly_energy_summary", "yearly_energy_summary", "energy_kpi", "billing_analytics", "device_monitoring",
+    "weather_impact", "executive_dashboard",
+)
+
+
 def gold_tables(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The fourteen gold tables from silver tables keyed by feed name."""
     e, w, d, g, t = (silver[n] for n in ("energy", "weather", "device", "grid", "tariff"))
@@ -65,15 +72,29 @@ def export_tables(spark: SparkSession, tables: dict[str, DataFrame], base_path:
 
 
 def export_gold_tables(spark: SparkSession, feed_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Export the fourteen gold tables, computed from the landed feeds, to Parquet folders."""
+    """Export the fourteen gold tables, computed from the landed feeds, to Parquet folders.
+
+    Each feed is read once, into its silver table. `export_stored_gold` exports tables that exist already.
+    """
     start(spark)
-    silver = {f.name: _with_current(cleaned(spark, feed_dir, f)) for f in FEEDS}
-    base = f"{workspace(spark, 'export_gold_tables', work_dir)}/export"
-    return export_tables(spark, gold_tables(silver), base)
+    ws = workspace(spark, "export_gold_tables", work_dir)
+    return export_tables(spark, gold_tables(store_silver(spark, feed_dir, ws)), f"{ws}/export")
+
 
+def store_silver(spark: SparkSession, feed_dir: str, work_dir: str) -> dict[str, DataFrame]:
+    """The five silver tables by feed name, written under `work_dir` and read back."""
+    return {f.name: materialize(silver_rows(spark, feed_dir, f), f"{work_dir}/silver/{f.silver_table}") for f in FEEDS}
 
-def _with_current(df: DataFrame) -> DataFrame:
-    return df.withColumn("is_current", F.lit(True))
+
+def export_stored_gold(spark: SparkSession, gold_dir: str, export_dir: str) -> DataFrame:
+    """Export the gold tables as the last refresh stored them under `gold_dir`.
+
+    Returns the status rows of `export_tables`. Each copy is written aside and takes its place
+    only when it is whole, so a missing or damaged table leaves its earlier export as it was
+    and does not stop the others. Replaced exports stay beside the new ones, named `.previous-N`.
+    """
+    start(spark)
+    return spark.createDataFrame([astuple(export_stored(spark, f"{gold_dir}/{name}", f"{export_dir}/{name}", name)) for name in GOLD_TABLES], EXPORT_SCHEMA)
 
 
 def full_refresh_run(spark: SparkSession, feed_dir: str, work_dir: str | None = None,

@@ -345,6 +345,28 @@ def _schema_rows(feed: Feed, columns: list[str]) -> str:
 
 SCHEMA_CHECK_SQL = "\nUNION ALL\n".join(_schema_rows(f, cols) for f, cols in _RAW)
 
+
+
+def _daily_quality(feed: Feed, columns: list[str]) -> str:
+    """Per landing day: rows, and those rejected, unreadable or landed before."""
+    values = ", ".join(f'"{c}"' for c in columns if c not in ("source_file", "landed_at"))
+    read = [c for c in columns if c in feed.measures or (c == "timestamp" and feed.time_pattern)]
+    lost = " OR ".join(f'(raw."{c}" IS NOT NULL AND t."{c}" IS NULL)' for c in read)
+    return f"""SELECT '{feed.name}' AS feed, landing_date, check_name, count(*) AS rows_landed, count(*) FILTER (WHERE failed) AS rows_failed
+FROM (SELECT landing_date, unnest(['rejected', 'unreadable', 'repeated']) AS check_name, unnest([rejected, unreadable, copy > 1]) AS failed
+  FROM (SELECT CAST(raw.landed_at AS DATE) AS landing_date, NOT coalesce(t.valid, false) AS rejected, {lost} AS unreadable, copy
+    FROM (SELECT *, row_number() OVER (PARTITION BY {values} ORDER BY landed_at) AS copy, row_number() OVER () AS n FROM {feed.table}) raw
+    JOIN (SELECT *, {_rule(feed)} AS valid FROM (SELECT {_typed_select(feed, columns)}, row_number() OVER () AS n FROM {feed.table})) t USING (n)))
+GROUP BY ALL"""
+
+
+FEED_QUALITY_MONITOR_SQL = f"""
+WITH daily AS ({" UNION ALL ".join(_daily_quality(f, cols) for f, cols in _RAW)}),
+usual AS (SELECT *, rows_failed / rows_landed AS failed_share, sum(rows_failed) OVER before / sum(rows_landed) OVER before AS usual_share FROM daily
+  WINDOW before AS (PARTITION BY feed, check_name ORDER BY landing_date RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING))
+SELECT *, coalesce(failed_share > 2 * usual_share, false) AS alert FROM usual
+"""
+
 ENERGY_RULE_VIOLATIONS_SQL = f"""
 WITH t AS (SELECT {_typed_select(ENERGY, ENERGY_COLUMNS)} FROM meter_readings),
 r AS (SELECT household_id IS NULL AS a, "timestamp" IS NULL AS b, energy_usage_kwh IS NULL AS c,

@@ -8,6 +8,7 @@ types conflict with the table is refused before anything is written.
 from __future__ import annotations
 
 import re
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -206,3 +207,18 @@ def export_table(df: DataFrame, path: str, name: str) -> ExportResult:
         return ExportResult(name, "SUCCESS", int(obs.get["rows"]), None)
     except Exception as exc:
         return ExportResult(name, "FAILED", 0, f"{type(exc).__name__}: {exc}")
+
+
+def export_stored(spark: SparkSession, stored: str, path: str, name: str) -> ExportResult:
+    """Copy a stored table's rows and columns to its own Parquet folder, replacing it when the copy is whole."""
+    incoming = f"{path}.incoming-{uuid.uuid4().hex}"
+    try:
+        result = export_table(read_table(spark, stored), incoming, name)
+        if result.status == "SUCCESS":
+            replace_table(spark, incoming, path)
+        else:
+            fs, made, _ = _jvm_fs(spark, incoming)
+            fs.delete(made, True)
+        return result
+    except Exception as exc:
+        return ExportResult(name, "FAILED", 0, f"{type(exc).__name__}: {exc}")
