@@ -8,11 +8,12 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import data_root, duck, duck_rows, spark_rows
+from tests.conftest import assert_rows_equal, data_root, duck, duck_rows, spark_rows
 from wattwise.feeds import ENERGY
-from wattwise.operators import analytics
+from wattwise.operators import analytics, backtest
 from wattwise.plans import analytics as jobs
 from wattwise.plans import gold
+from wattwise.plans.household_sql import DEMAND_FORECAST_BACKTEST_SQL
 from wattwise.plans import reference_sql as sql
 from wattwise.plans.common import cleaned
 
@@ -107,3 +108,27 @@ def test_forecast_learns_from_all_history_and_weather(spark):
     for r in out:
         want = level((r["forecast_date"] - start).days)
         assert abs(r["forecast_usage_kwh"] - want) <= 0.03 * want
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_backtest_matches_reference_sql_and_keeps_near_the_mean(spark, which):
+    feed_dir = f"{data_root()}/{which}"
+    got = jobs.demand_forecast_backtest(spark, feed_dir)
+    assert_rows_equal(spark_rows(got.drop("model_forecast")), duck_rows(duck(feed_dir), DEMAND_FORECAST_BACKTEST_SQL))
+    error = lambda c: F.avg(F.abs(F.col(c) - F.col("actual_usage")))
+    model, mean = got.agg(error("model_forecast"), error("mean_forecast")).first()
+    assert model <= 1.05 * mean and got.filter("model_forecast IS NULL OR isnan(model_forecast) OR model_forecast < 0").count() == 0
+
+
+def test_backtest_learns_weekdays_and_new_levels_but_not_the_future(spark):
+    # Made-up demand: low on Sundays, and twice as high from May on.
+    day = lambda n: dt.date(2024, 1, 1) + dt.timedelta(n)
+    usage = lambda d: (2.0 if d >= dt.date(2025, 5, 1) else 1.0) * (2.0 if d.weekday() == 6 else 10.0)
+    days = spark.createDataFrame([("r", day(n), usage(day(n))) for n in range(600)], "region_name string, day date, usage double")
+    run = lambda df: {r.forecast_date: r for r in backtest.demand_forecast_backtest(df, dt.date(2025, 3, 1), dt.date(2025, 6, 30)).collect()}
+    got = run(days)
+    error = lambda column, month: sum(abs(r[column] - r.actual_usage) for d, r in got.items() if d.month == month)
+    assert error("model_forecast", 3) < 0.1 * error("mean_forecast", 3)
+    assert error("model_forecast", 6) < 0.5 * error("mean_forecast", 6)
+    past = run(days.filter("day < '2025-05-01'"))
+    assert all(past[d].model_forecast == r.model_forecast for d, r in got.items() if d < dt.date(2025, 6, 1))

@@ -72,3 +72,25 @@ p AS (SELECT month, hour, total FROM (SELECT month, hour, sum(usage) AS total, r
 SELECT h.hh, h.month, p.hour, coalesce(sum(usage) FILTER (h.hour = p.hour), 0) AS used, CASE WHEN any_value(total) != 0 THEN used / any_value(total) END
 FROM h JOIN p USING (month) GROUP BY 1, 2, 3
 """
+
+MONTHLY_USAGE_ALERTS_SQL = f"""
+WITH {SILVER_ENERGY_CTE}, {_known(ENERGY)},
+l AS (SELECT hh, CAST(date_trunc('month', "timestamp") AS DATE) AS month_start, landed_at, sum(energy_usage_kwh) AS kwh
+      FROM first_energy WHERE NOT isnan(energy_usage_kwh) GROUP BY ALL),
+c AS (SELECT *, sum(kwh) OVER (PARTITION BY hh, month_start ORDER BY landed_at) AS total FROM l)
+SELECT hh AS household_id, month_start, min(landed_at) AS alerted_at, arg_min(total, landed_at) AS usage_kwh FROM c WHERE total > 10 GROUP BY ALL
+"""
+
+# All but the model's forecast, whose law is its error.
+DEMAND_FORECAST_BACKTEST_SQL = f"""
+WITH {SILVER_ENERGY_CTE},
+d AS (SELECT nullif(upper(trim(regexp_replace(region_name, '\\s+', ' ', 'g'))), '') AS region, CAST("timestamp" AS DATE) AS day, sum(energy_usage_kwh) AS usage
+      FROM silver_energy WHERE NOT isnan(energy_usage_kwh) GROUP BY ALL HAVING region IS NOT NULL),
+f AS (SELECT region, CAST(unnest(generate_series(DATE '2025-02-01', DATE '2026-01-31', INTERVAL 1 DAY)) AS DATE) AS forecast_date FROM (SELECT DISTINCT region FROM d))
+SELECT f.region AS region_name, forecast_date, coalesce(sum(usage) FILTER (WHERE day = forecast_date), 0) AS actual_usage,
+       coalesce(sum(usage) FILTER (WHERE known), 0) / 364 AS mean_forecast,
+       coalesce(sum(usage) FILTER (WHERE known AND dayofweek(day) = dayofweek(forecast_date)), 0) / 52 AS weekday_forecast
+FROM f JOIN (SELECT *, unnest(generate_series(DATE '2025-02-01', DATE '2026-01-31', INTERVAL 1 MONTH)) AS month FROM d) d
+  ON d.region = f.region AND date_trunc('month', forecast_date) = month, LATERAL (SELECT day < month AND day >= month - INTERVAL 364 DAY AS known)
+GROUP BY ALL
+"""

@@ -70,7 +70,7 @@ def text_schema(columns: list[str], timestamp_columns: tuple[str, ...] = ("lande
     ])
 
 
-def csv_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+def csv_headers(spark: SparkSession, path: str | list[str]) -> dict[tuple[str, ...], list[str]]:
     """The files of a CSV folder by the column names in their first line."""
     lines = (spark.read.option("recursiveFileLookup", "true").text(path)
              .select("value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("at")).filter("file_block_start = 0"))
@@ -81,12 +81,12 @@ def csv_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[st
     return files
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, schema: StructType, headers: dict[tuple[str, ...], list[str]] | None = None) -> DataFrame:
     """CSV files with a header row, read with a declared schema (no inference).
 
     Columns are matched by name, file by file, so they may come in any order; one that a file lacks
     reads NULL there, and one that the schema lacks is an error. Values come back as written:
-    no trimming; an empty field is NULL.
+    no trimming; an empty field is NULL. `headers` are the files by `csv_headers`, if known.
     """
     reader = (
         spark.read
@@ -101,6 +101,6 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]")
     )
     rows = spark.createDataFrame([], schema)
-    for header, files in sorted(csv_headers(spark, path).items()):
+    for header, files in sorted((headers or csv_headers(spark, path)).items()):
         rows = rows.unionByName(reader.schema(StructType([schema[c] for c in header])).csv(files), allowMissingColumns=True)
     return rows

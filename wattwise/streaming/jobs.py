@@ -99,6 +99,8 @@ OPEN_SCHEMA = ("region_name string, window_start timestamp, readings bigint, usa
                "usage_values bigint, usage_nan boolean")
 CLOSED_SCHEMA = "region_name string, window_start timestamp, readings bigint, total_usage double"
 META_SCHEMA = "max_event_time timestamp"
+FLUSHED_SCHEMA = "last_batch bigint"
+AT_END = -1
 
 
 def _window_rows(rows: DataFrame) -> DataFrame:
@@ -171,7 +173,9 @@ def hourly_usage_watermarked(spark: SparkSession, landing_dir: str, schema: Stru
                              checkpoint_dir: str, files_per_trigger: int = 16, flush: bool = True) -> DataFrame:
     """Hourly regional readings and usage as files land; see `hourly_batch` for the rules.
 
-    With `flush`, hours still open when the input ends are emitted too (end of input).
+    With `flush`, hours still open when the input ends are appended too, as the batch
+    AT_END. If files land after all, the next run that flushes replaces them; a run
+    without new files writes nothing.
     """
     stream = landed_file_stream(spark, landing_dir, schema, files_per_trigger)
     state_dir, closed_dir = f"{out_dir}/_state", f"{out_dir}/closed"
@@ -179,15 +183,14 @@ def hourly_usage_watermarked(spark: SparkSession, landing_dir: str, schema: Stru
          .foreachBatch(lambda df, batch_id: hourly_batch(spark, df, batch_id, state_dir, closed_dir))
          .trigger(availableNow=True).start())
     run_to_end(q)
-    closed = read_batches(spark, closed_dir, CLOSED_SCHEMA).drop("batch_id")
-    if not flush:
-        return closed
-    meta = read_batches(spark, f"{state_dir}/meta", META_SCHEMA)
-    last = meta.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return closed
-    still_open = read_batches(spark, f"{state_dir}/open", OPEN_SCHEMA).filter(F.col("batch_id") == F.lit(last))
-    return closed.unionByName(_closed(still_open.drop("batch_id")))
+    last = read_batches(spark, f"{state_dir}/meta", META_SCHEMA).agg(F.max("batch_id")).first()[0]
+    flushed = read_batches(spark, f"{state_dir}/flushed", FLUSHED_SCHEMA).agg(F.max("last_batch")).first()[0]
+    if flush and last != flushed:
+        still_open = read_batches(spark, f"{state_dir}/open", OPEN_SCHEMA).filter(F.col("batch_id") == F.lit(last))
+        write_batch(_closed(still_open.drop("batch_id")), closed_dir, AT_END)
+        write_batch(spark.createDataFrame([(last,)], FLUSHED_SCHEMA), f"{state_dir}/flushed", last)
+    closed = read_batches(spark, closed_dir, CLOSED_SCHEMA)
+    return (closed if flush else closed.filter(F.col("batch_id") != AT_END)).drop("batch_id")
 
 
 # ---------------------------------------------------------------- first copies
