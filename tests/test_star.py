@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_rows_equal, data_root, duck, duck_rows, spark_rows
 from wattwise.feeds import DEVICE, ENERGY, GRID, TARIFF, WEATHER
+from wattwise.operators import star
 from wattwise.plans import gold, silver
 from wattwise.plans import reference_sql as sql
 
@@ -63,3 +64,21 @@ def test_silver_tables(spark, job, feed, cte, columns, odd_dir):
                   F.count(feed.end_column)).collect()[0]
     assert keys[0] == keys[1] == len(want)
     assert keys[2] is True and keys[3] == 0
+
+
+def test_readings_of_a_large_household_are_joined_in_parts(spark, monkeypatch):
+    """The rows are made up for the test: one household holds nearly all readings."""
+    def table(columns, rows):
+        return spark.createDataFrame(rows, "household_id string, " + ", ".join(f"{c} double" for c in columns))
+
+    monkeypatch.setattr(star, "ROWS_PER_PART", 100)
+    energy = spark.range(1005).select(
+        F.when(F.col("id") < 1000, "large").otherwise("small").alias("household_id"), *[F.lit("a").alias(c) for c in ENERGY.attributes],
+        *[F.col("id").cast("double").alias(c) for c in ENERGY.measures], F.timestamp_seconds("id").alias("timestamp"))
+    weather = table(star.FACT_WEATHER_COLUMNS, [("large", *[float(n)] * 6) for n in range(3)])
+    grid, tariff, device = (table(columns, [("other", *[1.0] * len(columns))]) for columns in (star.FACT_GRID_COLUMNS, star.FACT_TARIFF_COLUMNS, star.FACT_DEVICE_COLUMNS))
+    parts = star.large_households(energy, weather, grid, tariff, device)
+    assert spark_rows(parts) == [("large", 30)]
+    fact = star.fact_energy_usage(energy, weather, grid, tariff, device)
+    plain = energy.join(weather, "household_id", "left").select("household_id", "timestamp", "temperature_celsius")
+    assert_rows_equal(spark_rows(fact.select(plain.columns)), spark_rows(plain))
