@@ -9,6 +9,7 @@ it logs its attempts is simply redone: each file is a part of the bronze table,
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,20 +58,33 @@ def _load(spark: SparkSession, landing: str, folders: dict[str, str], bronze_pat
         return {name: result for half in halves for name, result in _load(spark, landing, {n: folders[n] for n in half}, bronze_path).items()}
 
 
+def _with_rows(spark: SparkSession, landing: str, folders: list[str]) -> set[str]:
+    """Names of the files that have rows and a readable footer, found in one job however many files there are."""
+    rows = spark.read.schema("source_file string").option("basePath", landing).option("ignoreCorruptFiles", "true").parquet(*folders)
+    return {r.source_file for r in rows.distinct().collect()}
+
+
+def _footer_error(spark: SparkSession, folder: str) -> str | None:
+    """Why a file's footer cannot be read, if so."""
+    try:
+        scan_parquet(spark, folder).schema
+        return None
+    except Exception as exc:
+        return str(exc)
+
+
 def load_due_files(spark: SparkSession, landing: str, feed: Feed, bronze_path: str, log_path: str) -> DataFrame:
     """Attempt every due file of a feed once, log each attempt, and return this run's attempts."""
     due = due_files(spark, landing, feed.bronze_table, log_path)
-    whole, broken = {}, {}
-    for name, (folder, _) in due.items():
-        # Most damaged files already fail when their footer is read; they don't hold up the others.
-        try:
-            scan_parquet(spark, folder).schema
-            whole[name] = folder
-        except Exception:
-            broken[name] = folder
-    results = _load(spark, landing, whole, bronze_path)
-    for name, folder in broken.items():
-        results |= _load(spark, landing, {name: folder}, bronze_path)
+    folders = {name: folder for name, (folder, _) in due.items()}
+    whole = _with_rows(spark, landing, list(folders.values())) if folders else set()
+    results = _load(spark, landing, {name: folder for name, folder in folders.items() if name in whole}, bronze_path)
+    # Most damaged files already fail when their footer is read; they don't hold up the others.
+    rest = [name for name in folders if name not in whole]
+    with ThreadPoolExecutor(16) as pool:
+        errors = dict(zip(rest, pool.map(lambda name: _footer_error(spark, folders[name]), rest)))
+    for name, error in errors.items():
+        results |= {name: (0, error)} if error else _load(spark, landing, {name: folders[name]}, bronze_path)
     now = dt.datetime.now(dt.timezone.utc)
     attempts = spark.createDataFrame(
         [(feed.bronze_table, name, due[name][1], "FAILED" if error else "SUCCESS", rows, error, now) for name, (rows, error) in results.items()], ATTEMPTS)
