@@ -1,8 +1,8 @@
 """Streaming jobs over landed meter and weather files, each restartable from its checkpoint.
 
 * `ingest_new_files`: every landed file into a bronze folder exactly once (file sink).
-* `daily_energy_totals`: the daily summary kept current as files land (stateful
-  aggregations in update mode; every late row still counts toward its own day).
+* `daily_energy_totals`: the daily summary kept current as files land (every late row
+  still counts toward its own day).
 * `hourly_usage_watermarked`: hourly regional usage that closes an hour once readings
   more than a day newer have landed and drops later stragglers.
 * `weather_first_copies`: weather observations without copies re-sent in later files.
@@ -50,27 +50,37 @@ def daily_energy_totals(spark: SparkSession, landing_dir: str, schema: StructTyp
                         checkpoint_dir: str, files_per_trigger: int = 16) -> DataFrame:
     """Daily households, usage and peak demand over cleaned readings, kept current.
 
-    Two stateful queries share the stream: one sums usage and takes the peak per date,
-    the other counts distinct households per date after dropping repeated (date,
-    household) pairs. Each appends the dates it updated, tagged with the batch id; the
-    current table is the latest update of every date. No state holds a whole day's rows.
+    Each batch stores its usage per date and household, then appends the totals of the dates
+    it touched, tagged with the batch id. The current table is the latest update of every date.
     """
-    rows = validated(landed_file_stream(spark, landing_dir, schema, files_per_trigger), ENERGY)
-    rows = rows.withColumn("consumption_date", F.to_date("timestamp"))
-    usage = rows.groupBy("consumption_date").agg(
-        F.sum("energy_usage_kwh").alias("total_energy_usage"), F.max("peak_demand_kw").alias("peak_demand")
-    )
-    households = (rows.filter(F.col("household_id").isNotNull())
-                  .dropDuplicates(["consumption_date", "household_id"])
-                  .groupBy("consumption_date").agg(F.count(F.lit(1)).alias("total_households")))
-    for name, agg in (("usage", usage), ("households", households)):
-        path = f"{out_dir}/{name}_updates"
-        q = (agg.writeStream.outputMode("update")
-             .option("checkpointLocation", f"{checkpoint_dir}/{name}")
-             .foreachBatch(lambda df, batch_id, p=path: write_batch(df, p, batch_id))
-             .trigger(availableNow=True).start())
-        run_to_end(q)
-    return current_daily_totals(spark, out_dir)
+    days_dir, updates_dir = f"{out_dir}/household_days", f"{out_dir}/daily_updates"
+    q = (landed_file_stream(spark, landing_dir, schema, files_per_trigger).writeStream
+         .option("checkpointLocation", f"{checkpoint_dir}/days")
+         .foreachBatch(lambda df, batch_id: daily_batch(spark, df, batch_id, days_dir, updates_dir))
+         .trigger(availableNow=True).start())
+    run_to_end(q)
+    return latest_per_key(read_batches(spark, updates_dir, DAILY_SCHEMA), ["consumption_date"]).select(
+        "consumption_date", "total_households", "total_energy_usage", "peak_demand")
+
+
+DAILY_SCHEMA = "consumption_date date, total_households bigint, total_energy_usage double, peak_demand double"
+
+
+def daily_batch(spark: SparkSession, batch: DataFrame, batch_id: int, days_dir: str, updates_dir: str) -> None:
+    """Store one batch's usage per date and household, and append the new totals of its dates.
+
+    The stored rows are sorted by date, so that reading back the touched dates skips the others.
+    """
+    per_household = ["consumption_date", "household_id"]
+    rows = validated(batch, ENERGY).withColumn("consumption_date", F.to_date("timestamp"))
+    days = rows.groupBy(*per_household).agg(F.sum("energy_usage_kwh").alias("usage"), F.max("peak_demand_kw").alias("peak"))
+    write_batch(days.sortWithinPartitions("consumption_date"), days_dir, batch_id)
+    stored = read_batches(spark, days_dir, "consumption_date date, household_id string, usage double, peak double", before=batch_id + 1)
+    touched = [r[0] for r in stored.filter(F.col("batch_id") == F.lit(batch_id)).select("consumption_date").distinct().collect()]
+    households = stored.filter(F.col("consumption_date").isin(touched)).groupBy(*per_household).agg(F.sum("usage").alias("usage"), F.max("peak").alias("peak"))
+    totals = households.groupBy("consumption_date").agg(
+        F.count("household_id").alias("total_households"), F.sum("usage").alias("total_energy_usage"), F.max("peak").alias("peak_demand"))
+    write_batch(totals, updates_dir, batch_id)
 
 
 def latest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:
@@ -80,19 +90,6 @@ def latest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"__v.{c}").alias(c) for c in cols])
 
 
-def current_daily_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The daily totals table: consumption_date, total_households, total_energy_usage, peak_demand."""
-    usage = latest_per_key(read_batches(spark, f"{out_dir}/usage_updates",
-                                        "consumption_date date, total_energy_usage double, peak_demand double"),
-                           ["consumption_date"])
-    hh = latest_per_key(read_batches(spark, f"{out_dir}/households_updates",
-                                     "consumption_date date, total_households bigint"), ["consumption_date"])
-    return usage.join(hh, "consumption_date", "full").select(
-        "consumption_date", F.coalesce("total_households", F.lit(0)).cast("bigint").alias("total_households"),
-        "total_energy_usage", "peak_demand",
-    )
-
-
 # ---------------------------------------------------------------- hourly, watermarked
 
 OPEN_SCHEMA = ("region_name string, window_start timestamp, readings bigint, usage_sum double, "
