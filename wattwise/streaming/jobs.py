@@ -142,7 +142,7 @@ def hourly_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir
     else:
         open_prev = spark.createDataFrame([], OPEN_SCHEMA)
 
-    rows = validated(batch, ENERGY).persist()
+    rows = validated(batch, ENERGY).select("region_name", "timestamp", "energy_usage_kwh", "source_file", "landed_at").persist()
     files = rows.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"), F.max("timestamp").alias("file_max"))
     files = prior_max(files, "file_max")
     delay = F.expr(f"INTERVAL {int(delay_hours * 3600)} SECONDS")
