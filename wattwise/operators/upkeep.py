@@ -5,17 +5,35 @@ Both write to a new place, which readers of the table see only after a full writ
 
 from __future__ import annotations
 
+import math
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from wattwise.sources.tables import remove_folder
 
 
 def compact_files(df: DataFrame, dest: str, n_files: int = 8) -> None:
     """The same rows in at most `n_files` files of roughly equal size.
 
-    A round-robin repartition balances rows across files (Spark sorts rows before the
-    round-robin, so a retried task reproduces its output).
+    A round-robin repartition balances rows across small files (Spark sorts rows before the
+    round-robin, so a retried task reproduces its output), which are then joined. So a task that
+    writes a large file reads its share as compressed columns, several times smaller than shuffled rows.
     """
-    df.repartition(n_files).write.mode("overwrite").parquet(dest)
+    spark = df.sparkSession
+    pieces = f"{dest}.pieces-{uuid.uuid4().hex}"
+    per_file = math.ceil(int(spark.conf.get("spark.sql.shuffle.partitions")) / n_files)
+    try:
+        (df.repartition(n_files * per_file).withColumn("__file", F.pmod(F.spark_partition_id(), F.lit(n_files)))
+         .write.partitionBy("__file").parquet(pieces))
+        stored = spark.read.schema(StructType(df.schema.fields + [StructField("__file", IntegerType())])).parquet(pieces)
+        files = [stored.filter(F.col("__file") == n).drop("__file").coalesce(1) for n in range(n_files)]
+        reduce(DataFrame.union, files).write.mode("overwrite").parquet(dest)
+    finally:
+        remove_folder(spark, pieces)
 
 
 def cluster_by_key(df: DataFrame, dest: str, key: str, n_files: int | None = None, tiebreak: list[str] | None = None) -> None:
