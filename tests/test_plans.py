@@ -38,3 +38,14 @@ def test_summary_scan_reads_only_needed_columns(spark, sf0001):
     read = plan[plan.index("ReadSchema"):].split("\n")[0]
     assert "region_name" in read and "energy_usage_kwh" in read
     assert "voltage_reading" not in read and "grid_zone" not in read
+
+
+def test_intervals_are_not_held_whole_in_memory(spark):
+    """An interval of centuries is listed under thousands of months, however small it looks."""
+    from wattwise.operators.asof import join_intervals
+
+    events = spark.createDataFrame([("h", "2024-05-01 10:00:00"), (None, None)], "household_id string, at string").selectExpr("household_id", "CAST(at AS timestamp) AS at")
+    held = spark.sql("SELECT 'h' AS household_id, timestamp'1600-01-01' AS valid_from, CAST(NULL AS timestamp) AS valid_to, 7 AS rate")
+    priced = join_intervals(events, held, "household_id", "at", ["rate"])
+    assert sorted((r.household_id or "", r.rate) for r in priced.collect()) == [("", None), ("h", 7)]
+    assert "BroadcastHashJoin" not in _plan(priced)

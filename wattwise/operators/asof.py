@@ -36,7 +36,8 @@ def join_intervals(events: DataFrame, intervals: DataFrame, key: str, event_time
 
     `intervals` has key, valid_from and valid_to (exclusive; NULL when open) beside the columns.
     Reads the events once. The month after which no interval begins is taken from the intervals,
-    the smaller side.
+    the smaller side. Listed under all their months, intervals take far more room than Spark expects
+    of them, so they are merged with the events and never held in memory as a whole.
     """
     last_month = intervals.agg(F.max(_month(F.col("valid_from")))).first()[0] or 0
     first_m = _month(F.col("valid_from"))
@@ -50,7 +51,7 @@ def join_intervals(events: DataFrame, intervals: DataFrame, key: str, event_time
         ev[event_time] >= buckets["valid_from"],
         buckets["valid_to"].isNull() | (ev[event_time] < buckets["valid_to"]),
     ]
-    return ev.join(buckets, cond, "left").select(*[ev[c] for c in events.columns], *[F.col(n).alias(c) for c, n in named.items()])
+    return ev.join(buckets.hint("merge"), cond, "left").select(*[ev[c] for c in events.columns], *[F.col(n).alias(c) for c, n in named.items()])
 
 
 def as_of_join(events: DataFrame, records: DataFrame, key: str, event_time: str, record_time: str,
