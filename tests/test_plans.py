@@ -40,6 +40,12 @@ def test_summary_scan_reads_only_needed_columns(spark, sf0001):
     assert "voltage_reading" not in read and "grid_zone" not in read
 
 
+@pytest.mark.parametrize("job", [quality.raw_duplicate_report, quality.feed_quality_monitor], ids=lambda j: j.__name__)
+def test_whole_rows_are_compared_by_digest(spark, sf0001, job):
+    moved = [line for line in _plan(job(spark, sf0001)).split("\n") if "Exchange hashpartitioning" in line]
+    assert moved and not any("voltage_reading" in line for line in moved)
+
+
 def test_intervals_are_not_held_whole_in_memory(spark):
     """An interval of centuries is listed under thousands of months, however small it looks."""
     from wattwise.operators.asof import join_intervals

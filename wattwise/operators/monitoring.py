@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattwise.feeds import LINEAGE, Feed
 from wattwise.operators.cleanse import typed, validity_rule
+from wattwise.operators.quality import values_digest
 
 
 def daily_quality(rows: DataFrame, feed: Feed) -> DataFrame:
@@ -25,7 +26,7 @@ def daily_quality(rows: DataFrame, feed: Feed) -> DataFrame:
         F.count(F.lit(1)).alias("rows_landed"),
         F.count_if(~F.coalesce(validity_rule(feed), F.lit(False))).alias("rejected"), F.count_if(unreadable).alias("unreadable"))
 
-    values = [c for c in rows.columns if c not in LINEAGE]
+    values = values_digest(rows, [c for c in rows.columns if c not in LINEAGE], "values")
     first_seen = rows.groupBy(*values).agg(F.min(F.to_date("landed_at")).alias("landing_date"))
     fresh = first_seen.groupBy("landing_date").agg(F.count(F.lit(1)).alias("fresh"))
     days = checked.join(fresh, "landing_date", "left").withColumn("repeated", F.col("rows_landed") - F.coalesce("fresh", F.lit(0)))
