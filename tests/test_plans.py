@@ -8,7 +8,10 @@ from __future__ import annotations
 
 import pytest
 
+from wattwise.feeds import ENERGY
+from wattwise.operators import ingest
 from wattwise.plans import analytics, gold, history, quality
+from wattwise.plans.common import landed
 
 JOBS = [
     gold.consumption_by_region, gold.energy_cost_analysis, gold.household_monthly_cost,
@@ -30,7 +33,6 @@ def test_no_cartesian_products_or_row_udfs(spark, sf0001, job):
 
 
 def test_summary_scan_reads_only_needed_columns(spark, sf0001):
-    from wattwise.feeds import ENERGY
     from wattwise.operators.reports import consumption_by_region
     from wattwise.plans.common import cleaned
 
@@ -55,3 +57,15 @@ def test_intervals_are_not_held_whole_in_memory(spark):
     priced = join_intervals(events, held, "household_id", "at", ["rate"])
     assert sorted((r.household_id or "", r.rate) for r in priced.collect()) == [("", None), ("h", 7)]
     assert "BroadcastHashJoin" not in _plan(priced)
+
+
+@pytest.mark.parametrize("rule", [ingest.kept_by_event_time, ingest.refused_by_event_time], ids=lambda r: r.__name__)
+def test_landed_rows_are_not_shuffled_to_meet_their_file(spark, sf0001, rule):
+    """However large Spark takes the table of files to be."""
+    rows = landed(spark, sf0001, ENERGY)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(rule(rows, ENERGY.time_pattern, None))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin [source_file" not in plan
