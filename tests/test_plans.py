@@ -69,3 +69,11 @@ def test_landed_rows_are_not_shuffled_to_meet_their_file(spark, sf0001, rule):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in plan and "SortMergeJoin [source_file" not in plan
+
+
+@pytest.mark.parametrize("job", [history.usage_priced_as_of], ids=lambda j: j.__name__)
+def test_tasks_stay_small_whatever_the_session_has_set(spark, sf0001, job):
+    """Few large partitions would make the memory of a task grow with the tables."""
+    plan = _plan(job(spark, sf0001))
+    assert plan.count("hashpartitioning(") == plan.count(", 1000), ENSURE_REQUIREMENTS") > 0
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
