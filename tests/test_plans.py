@@ -77,3 +77,10 @@ def test_tasks_stay_small_whatever_the_session_has_set(spark, sf0001, job):
     plan = _plan(job(spark, sf0001))
     assert plan.count("hashpartitioning(") == plan.count(", 1000), ENSURE_REQUIREMENTS") > 0
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
+
+
+def test_hashes_tell_values_apart_as_grouping_does(spark):
+    from wattwise.functions.hashing import values_hashes
+
+    rows = spark.sql("SELECT * FROM VALUES ('x', NULL, 0D), (NULL, 'x', 0D), (NULL, 'x', -0D), ('x', '', 0D), (NULL, NULL, double('NaN')), (NULL, NULL, double('NaN')), (NULL, NULL, NULL) AS t(a, b, c)")
+    assert rows.select(*values_hashes(["a", "b", "c"])).distinct().count() == rows.distinct().count() == 5

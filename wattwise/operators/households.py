@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattwise.feeds import Feed
+from wattwise.functions.hashing import values_hashes
 from wattwise.functions.text import standardized
 from wattwise.operators.asof import as_of_join, join_intervals
 
@@ -22,9 +23,14 @@ def known_households(df: DataFrame) -> DataFrame:
 
 
 def first_landed(df: DataFrame, feed: Feed) -> DataFrame:
-    """One row for all that are equal but for their file, with the time at which the first of them landed."""
+    """One row for all that are equal but for their file, with the time at which the first of them landed.
+
+    Rows are compared by hashes within their household; columns that the caller doesn't use are not moved.
+    """
     columns = [c for c in df.columns if c not in ("source_file", "landed_at", feed.key_column)]
-    return df.groupBy(*columns).agg(F.min("landed_at").alias("landed_at"))
+    first = df.groupBy("household_id", *values_hashes(columns)).agg(
+        F.min("landed_at").alias("landed_at"), *[F.first(c).alias(c) for c in columns if c != "household_id"])
+    return first.select(*columns, "landed_at")
 
 
 def number_or_null(c: str) -> Column:
