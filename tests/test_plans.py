@@ -84,3 +84,10 @@ def test_hashes_tell_values_apart_as_grouping_does(spark):
 
     rows = spark.sql("SELECT * FROM VALUES ('x', NULL, 0D), (NULL, 'x', 0D), (NULL, 'x', -0D), ('x', '', 0D), (NULL, NULL, double('NaN')), (NULL, NULL, double('NaN')), (NULL, NULL, NULL) AS t(a, b, c)")
     assert rows.select(*values_hashes(["a", "b", "c"])).distinct().count() == rows.distinct().count() == 5
+
+
+def test_copies_of_readings_are_found_without_moving_unused_columns(spark, sf0001):
+    from wattwise.plans import households
+
+    moved = [line for line in _plan(households.peak_demand_shares(spark, sf0001)).split("\n") if "Exchange hashpartitioning" in line]
+    assert moved and not any("region_name" in line for line in moved)
