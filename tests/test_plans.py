@@ -91,3 +91,10 @@ def test_copies_of_readings_are_found_without_moving_unused_columns(spark, sf000
 
     moved = [line for line in _plan(households.peak_demand_shares(spark, sf0001)).split("\n") if "Exchange hashpartitioning" in line]
     assert moved and not any("region_name" in line for line in moved)
+
+
+def test_readings_are_not_written_as_text_to_find_copies(spark, sf0001):
+    from wattwise.streaming.alerts import usage_rows
+
+    plan = _plan(usage_rows(landed(spark, sf0001, ENERGY)))
+    assert "xxhash64" in plan and "to_json" not in plan and "StructsToJson" not in plan

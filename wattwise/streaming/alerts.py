@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattwise.feeds import ENERGY, LINEAGE
+from wattwise.functions.hashing import values_hashes
 from wattwise.operators.cleanse import validated
 from wattwise.operators.households import known_households
 from wattwise.streaming.files import landed_file_stream, read_batches, run_to_end, write_batch
@@ -23,12 +24,11 @@ DONE_SCHEMA = "last_batch bigint"
 
 
 def usage_rows(landed: DataFrame) -> DataFrame:
-    """Usable readings with the month they were taken in; `reading` is a digest of all values, alike for copies."""
+    """Usable readings with the month they were taken in; `reading` stands for all values, alike for copies."""
     rows = known_households(validated(landed, ENERGY)).filter(~F.isnan("energy_usage_kwh"))
-    # Adding zero makes the two zeros of a double one.
-    values = [(F.col(c) + F.lit(0.0)).alias(c) if c in ENERGY.measures else F.col(c) for c in rows.columns if c not in LINEAGE]
+    reading = F.concat(*[F.hex(h) for h in values_hashes([c for c in rows.columns if c not in LINEAGE])])
     return rows.select("household_id", F.trunc("timestamp", "MM").alias("month_start"),
-                       F.md5(F.to_json(F.struct(*values), {"ignoreNullFields": "false"})).alias("reading"), "landed_at", "energy_usage_kwh")
+                       reading.alias("reading"), "landed_at", "energy_usage_kwh")
 
 
 def first_crossings(usage: DataFrame, limit_kwh: float) -> DataFrame:
