@@ -10,7 +10,7 @@ import pytest
 
 from wattwise.feeds import ENERGY
 from wattwise.operators import ingest
-from wattwise.plans import analytics, gold, history, quality
+from wattwise.plans import analytics, gold, history, households, quality
 from wattwise.plans.common import landed
 
 JOBS = [
@@ -71,7 +71,7 @@ def test_landed_rows_are_not_shuffled_to_meet_their_file(spark, sf0001, rule):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin [source_file" not in plan
 
 
-@pytest.mark.parametrize("job", [history.usage_priced_as_of], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [history.usage_priced_as_of, households.grid_feeder_load], ids=lambda j: j.__name__)
 def test_tasks_stay_small_whatever_the_session_has_set(spark, sf0001, job):
     """Few large partitions would make the memory of a task grow with the tables."""
     plan = _plan(job(spark, sf0001))
@@ -87,8 +87,6 @@ def test_hashes_tell_values_apart_as_grouping_does(spark):
 
 
 def test_copies_of_readings_are_found_without_moving_unused_columns(spark, sf0001):
-    from wattwise.plans import households
-
     moved = [line for line in _plan(households.peak_demand_shares(spark, sf0001)).split("\n") if "Exchange hashpartitioning" in line]
     assert moved and not any("region_name" in line for line in moved)
 
